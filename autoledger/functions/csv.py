@@ -67,7 +67,7 @@ def parse_record(line: Column) -> Column:
     """
     raw = split_record(line)
     count = F.size(raw)
-    values = {name: field_value(raw.getItem(i)) for i, name in enumerate(CSV_COLUMNS)}
+    values = {name: field_value(F.get(raw, F.lit(i))) for i, name in enumerate(CSV_COLUMNS)}
     fits = count == len(CSV_COLUMNS)
     reason = F.when(~fits, F.lit("field_count"))
     typed = {}

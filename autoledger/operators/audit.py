@@ -142,11 +142,18 @@ def audit_summary(tables: Mapping[str, DataFrame], label: Label = _same) -> Data
     for name in TABLES:
         nn = [c for t, c in NOT_NULL if t == name]
         rules = [(rule, pred) for rule, t, pred in CHECKS if t == name]
-        aggs = [F.count_if(F.col(c).isNull()).alias(f"not_null:{label(name)}.{c}") for c in nn]
-        aggs += [F.count_if(~F.expr(pred)).alias(rule) for rule, pred in rules]
-        counts = tables[name].agg(*aggs)
-        names = [a for a in counts.columns]
-        frames.append(counts.unpivot([], names, "check_name", "violations"))
+        checks = [(f"not_null:{label(name)}.{c}", F.col(c).isNull()) for c in nn]
+        checks += [(rule, ~F.expr(pred)) for rule, pred in rules]
+        counts = tables[name].agg(
+            *[F.count_if(cond).alias(f"__c{i}") for i, (_n, cond) in enumerate(checks)]
+        )
+        per_rule = F.array(
+            *[
+                F.struct(F.lit(check).alias("check_name"), F.col(f"__c{i}").alias("violations"))
+                for i, (check, _cond) in enumerate(checks)
+            ]
+        )
+        frames.append(counts.select(F.explode(per_rule).alias("r")).select("r.*"))
     for name, col in UNIQUE:
         c = F.col(col)
         repeated = (

@@ -220,8 +220,9 @@ def _checked_sale_columns() -> list:
     ]
 
 
-def fact_sales(raw: DataFrame, lookup: DataFrame, cars: DataFrame,
-               customers: DataFrame) -> DataFrame:
+def priced_sales(raw: DataFrame, lookup: DataFrame, cars: DataFrame,
+                 customers: DataFrame) -> DataFrame:
+    """The sales fact without its ids: one checked row per surviving raw row."""
     sales = surviving_sales(raw, lookup)
     with_car = sales.join(
         cars.select(
@@ -240,9 +241,13 @@ def fact_sales(raw: DataFrame, lookup: DataFrame, cars: DataFrame,
         cust,
         (F.col("person") == F.col("c_name")) & F.col("phone").eqNullSafe(F.col("c_phone")),
     )
-    typed = with_customer.select("car_id", "customer_id", *_checked_sale_columns())
+    return with_customer.select("car_id", "customer_id", *_checked_sale_columns())
+
+
+def fact_sales(raw: DataFrame, lookup: DataFrame, cars: DataFrame,
+               customers: DataFrame) -> DataFrame:
     return dense_ids(
-        typed,
+        priced_sales(raw, lookup, cars, customers),
         ["order_date", "car_id", "customer_id", "final_price", "discount"],
         salt_ties=True,
     ).select(*CURATED["sales"].fieldNames())
@@ -294,9 +299,22 @@ class WarehouseBuild:
     def sales(self) -> DataFrame:
         return fact_sales(self.raw, self.lookup, self.cars, self.customers)
 
+    @cached_property
+    def unnumbered_sales(self) -> DataFrame:
+        return priced_sales(self.raw, self.lookup, self.cars, self.customers)
+
     def warehouse(self) -> Warehouse:
         return Warehouse(**{name: getattr(self, name) for name in TABLES})
 
+    def report_view(self) -> Warehouse:
+        """The warehouse for reports that never read a sale's own id.
+
+        Sales keep every column but ``id``, so building them skips the
+        numbering pass over the largest table.
+        """
+        dims = {name: getattr(self, name) for name in TABLES if name != "sales"}
+        return Warehouse(**dims, sales=self.unnumbered_sales)
+
 
 def build_warehouse(raw: DataFrame) -> Warehouse:
     """All seven curated tables from a raw feed."""

@@ -312,3 +312,23 @@ def approx_price_median_by_brand(wh: Warehouse, accuracy: int = 10000) -> DataFr
         F.count(F.lit(1)).alias("sales"),
         F.percentile_approx("final_price", 0.5, accuracy).cast(MONEY).alias("median_price"),
     )
+
+
+def customer_namesakes(wh: Warehouse) -> DataFrame:
+    """Buyer names held by two or more customer records, with their records' sales.
+
+    Sales are counted per customer first, so the join moves one row per
+    buyer record and a fleet buyer's sales are one partial count.
+    """
+    per_customer = wh.sales.groupBy(F.col("customer_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    records = wh.customers.select("id", "full_name").join(per_customer, "id", "left")
+    return (
+        records.groupBy("full_name")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("sales"),
+        )
+        .where(F.col("records") >= 2)
+    )

@@ -25,35 +25,49 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from autoledger.functions import mean_of
+from autoledger.schema import RAW_SALES
 from autoledger.sources.feed import intrinsic_status, line_counts, line_quarantine, typed_rows
 
+ROWS_SCHEMA = T.StructType(
+    [T.StructField("file_id", T.LongType()), T.StructField("line_no", T.IntegerType())]
+    + list(RAW_SALES.fields)
+)
 _DECISION = "file_id long, file_name string, status string"
 _STATE = "loaded boolean"
 
 
-def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Statuses of one file name's new deliveries, given whether it was loaded before."""
-    loaded = bool(state.get[0]) if state.exists else False
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "file_id"])
-    statuses = []
-    for own in rows["own_status"]:
-        if isinstance(own, str):
-            statuses.append(own)
-        elif loaded:
-            statuses.append("duplicate")
-        else:
-            statuses.append("loaded")
-            loaded = True
-    state.update((loaded,))
-    yield pd.DataFrame(
-        {"file_id": rows["file_id"].astype("int64"), "file_name": key[0], "status": statuses}
-    )
+def _status_decider():
+    """The state function deciding re-sends, made here so it ships with its own code."""
+
+    def decide(key: tuple, batches: Iterator[pd.DataFrame],
+               state: GroupState) -> Iterator[pd.DataFrame]:
+        """Statuses of one file name's new deliveries, given whether it was loaded before."""
+        loaded = bool(state.get[0]) if state.exists else False
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(
+            ["received_at", "file_id"]
+        )
+        statuses = []
+        for own in rows["own_status"]:
+            if isinstance(own, str):
+                statuses.append(own)
+            elif loaded:
+                statuses.append("duplicate")
+            else:
+                statuses.append("loaded")
+                loaded = True
+        state.update((loaded,))
+        yield pd.DataFrame(
+            {"file_id": rows["file_id"].astype("int64"), "file_name": key[0], "status": statuses}
+        )
+
+    return decide
 
 
 def delivery_statuses(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
@@ -70,7 +84,7 @@ def delivery_statuses(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
         ).alias("own_status"),
     )
     return judged.groupBy("file_name").applyInPandasWithState(
-        _decide, _DECISION, _STATE, "append", GroupStateTimeout.NoTimeout
+        _status_decider(), _DECISION, _STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -147,3 +161,35 @@ def monthly_price(totals: DataFrame) -> DataFrame:
         F.col("sales").cast("long").alias("sales"),
         mean_of(F.col("price_total"), F.col("priced")).alias("price_avg"),
     )
+
+
+def stream_path(path: str) -> str:
+    """A path a file stream can watch: a folder as it is, a single file as a one-match glob."""
+    if path.endswith("/") or not path.endswith(".parquet"):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def run_ingest(spark: SparkSession, deliveries_path: str, lines: DataFrame,
+               root: str) -> tuple[str, str]:
+    """Ingest every delivery registered under ``deliveries_path`` and stop when caught up.
+
+    Output and progress live under ``root``: rows in ``rows``, bad lines in
+    ``quarantine``, checkpoints in ``_checkpoints``. Running it again with the
+    same ``root`` picks up only deliveries registered since.
+    """
+    schema = spark.read.parquet(deliveries_path).schema
+    deliveries = spark.readStream.schema(schema).parquet(stream_path(deliveries_path))
+    rows_path, quarantine_path = f"{root}/rows", f"{root}/quarantine"
+    for query in start_ingest(deliveries, lines, rows_path, quarantine_path,
+                              f"{root}/_checkpoints"):
+        query.awaitTermination()
+    return rows_path, quarantine_path
+
+
+def run_monthly_price(spark: SparkSession, rows_path: str, root: str) -> str:
+    """Bring the running monthly totals up to date with the ingested rows; their path."""
+    rows = spark.readStream.schema(ROWS_SCHEMA).parquet(rows_path)
+    totals_path = f"{root}/monthly_totals"
+    start_monthly_price(rows, totals_path, f"{root}/_checkpoints/monthly").awaitTermination()
+    return totals_path
