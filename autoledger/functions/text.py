@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from autoledger.schema import UNKNOWN_COUNTRY, UNNAMED_MODEL
 
-_SPACE = F.lit(" ")
-_COMMA = F.lit(",")
+def _space() -> Column:
+    return F.lit(" ")
+
+
+def _comma() -> Column:
+    return F.lit(",")
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_spaces(c: Column | str) -> Column:
     """Strip U+0020 spaces (only those) from both ends."""
-    return F.btrim(_col(c), _SPACE)
+    return F.btrim(_col(c), _space())
 
 
 def brand_of(auto: Column | str) -> Column:
@@ -30,7 +34,7 @@ def brand_of(auto: Column | str) -> Column:
     Not trimmed: a descriptor that starts with a space has the empty brand.
     """
     a = _col(auto)
-    return F.split_part(F.split_part(a, _SPACE, F.lit(1)), _COMMA, F.lit(1))
+    return F.split_part(F.split_part(a, _space(), F.lit(1)), _comma(), F.lit(1))
 
 
 def model_of(auto: Column | str) -> Column:
@@ -45,15 +49,15 @@ def model_of(auto: Column | str) -> Column:
     does not split, so the field is empty and the model unnamed.
     """
     a = _col(auto)
-    head = F.split_part(a, _COMMA, F.lit(1))
-    tok = F.split_part(a, _SPACE, F.lit(1))
+    head = F.split_part(a, _comma(), F.lit(1))
+    tok = F.split_part(a, _space(), F.lit(1))
     field = F.split_part(head, tok, F.lit(2))
     return trim_spaces(F.when(field == "", F.lit(UNNAMED_MODEL)).otherwise(field))
 
 
 def color_of(auto: Column | str) -> Column:
     """Text between the first and second commas, trimmed; '' without a comma."""
-    return trim_spaces(F.split_part(_col(auto), _COMMA, F.lit(2)))
+    return trim_spaces(F.split_part(_col(auto), _comma(), F.lit(2)))
 
 
 def clean_country(origin: Column | str) -> Column:
