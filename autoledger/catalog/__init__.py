@@ -360,5 +360,6 @@ def raw_country_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_us_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_us_customers(_built(spark, data_dir).report_view())
+    """Needs only the customers dimension, so NULL descriptors do not stop it."""
+    return reports.phone_prefix_count(_built(spark, data_dir).customers)
 

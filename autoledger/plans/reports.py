@@ -153,7 +153,12 @@ def report_country_price_range(wh: Warehouse) -> DataFrame:
 
 def report_us_customers(wh: Warehouse, prefix: str = "1") -> DataFrame:
     """Customer rows whose phone digits start with ``prefix`` (rows, not people)."""
-    c = wh.customers.where(F.col("phone").isNotNull())
+    return phone_prefix_count(wh.customers, prefix)
+
+
+def phone_prefix_count(customers: DataFrame, prefix: str = "1") -> DataFrame:
+    """Rows of a customers table whose phone digits start with ``prefix``."""
+    c = customers.where(F.col("phone").isNotNull())
     return c.agg(
         F.count_if(phone_digits("phone").startswith(prefix)).alias("persons_from_usa_count")
     )
