@@ -55,3 +55,17 @@ def compare(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> list[str
             f"{len(extra)} unexpected e.g. {extra[:3]}; {len(missing)} missing e.g. {missing[:3]}"
         )
     return problems
+
+
+def compare_rows(df: DataFrame, rows: list[tuple]) -> list[str]:
+    """Differences between a DataFrame and expected rows, in any order."""
+    got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
+    want = Counter(tuple(_norm(v) for v in r) for r in rows)
+    extra = sorted((got - want).elements(), key=_key)
+    missing = sorted((want - got).elements(), key=_key)
+    if not extra and not missing:
+        return []
+    return [
+        f"{sum(got.values())} rows vs {sum(want.values())} expected; "
+        f"{len(extra)} unexpected e.g. {extra[:3]}; {len(missing)} missing e.g. {missing[:3]}"
+    ]
