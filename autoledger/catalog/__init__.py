@@ -27,6 +27,7 @@ from autoledger.plans import jobs, normalize, profile, reports
 from autoledger.schema import Warehouse
 from autoledger.session import shared_dir
 from autoledger.sources import feed
+from autoledger.sources.csv_files import feed_tables
 from autoledger.sources.tables import SHOP_PREFIX, read_raw_sales, read_table, read_warehouse
 from autoledger.streaming import ingest
 
@@ -363,3 +364,11 @@ def raw_us_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Needs only the customers dimension, so NULL descriptors do not stop it."""
     return reports.phone_prefix_count(_built(spark, data_dir).customers)
 
+
+
+# CSV files on storage.
+
+def load_csv_files(spark: SparkSession, csv_path: str, target: str) -> DataFrame:
+    """Check and load every CSV file under ``csv_path`` into the raw sales table at ``target``."""
+    files, lines = feed_tables(spark, csv_path)
+    return jobs.load_feed(spark, files, lines, target)
