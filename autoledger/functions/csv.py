@@ -11,13 +11,15 @@ instead of being read as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autoledger.schema import CONSUMPTION, CSV_COLUMNS, MONEY, PERCENT
 
-# A comma followed by an even number of quotes up to the end is outside quotes.
-_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its leading comma: unquoted characters, quoted segments
+# (a doubled quote is two adjacent segments) or an unclosed quote running to
+# the end of the line. Possessive quantifiers keep the match linear.
+_FIELD = ',((?:[^,"]|"[^"]*+"|"[^"]*+$)*+)'
 _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -42,8 +44,12 @@ REASONS = ("field_count",) + tuple(f[4] for f in TYPED_FIELDS)
 
 
 def split_record(line: Column) -> Column:
-    """The raw fields of a record, quotes still on."""
-    return F.split(line, _SPLIT, -1)
+    """The raw fields of a record, quotes still on.
+
+    A comma is put in front of the line so every field is matched with its
+    leading comma and no match is ever empty.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def field_value(raw: Column) -> Column:
@@ -60,32 +66,41 @@ def _typed(value: Column, dtype, pattern: str) -> tuple[Column, Column]:
     return typed, ok
 
 
-def parse_record(line: Column) -> Column:
-    """A struct with the record's field count, typed columns and first failure reason.
+def parse_records(df: DataFrame, line_col: str = "line", out_col: str = "rec") -> DataFrame:
+    """``df`` with a struct column ``out_col``: field count, typed columns, first failure.
 
-    ``reason`` is NULL when the record can be typed.
+    ``reason`` in the struct is NULL when the record can be typed. The work
+    is three projections (split, unquote, type): each field is split once
+    and unquoted once per line, since Catalyst does not merge a projection
+    whose costly outputs the next one reads several times.
     """
-    raw = split_record(line)
-    count = F.size(raw)
-    values = {name: field_value(F.get(raw, F.lit(i))) for i, name in enumerate(CSV_COLUMNS)}
-    fits = count == len(CSV_COLUMNS)
-    reason = F.when(~fits, F.lit("field_count"))
+    keep = [F.col(c) for c in df.columns]
+    split = df.select(*keep, split_record(F.col(line_col)).alias("_fields"))
+    values = split.select(
+        *keep,
+        F.size("_fields").alias("_count"),
+        *[field_value(F.get(F.col("_fields"), F.lit(i))).alias(f"_v_{name}")
+          for i, name in enumerate(CSV_COLUMNS)],
+    )
+    v = {name: F.col(f"_v_{name}") for name in CSV_COLUMNS}
+    count = F.col("_count")
+    reason = F.when(count != len(CSV_COLUMNS), F.lit("field_count"))
     typed = {}
     for csv_name, col_name, dtype, pattern, why in TYPED_FIELDS:
-        value, ok = _typed(values[csv_name], dtype, pattern)
+        value, ok = _typed(v[csv_name], dtype, pattern)
         typed[col_name] = value
         reason = reason.when(~ok, F.lit(why))
-    parts = [
+    rec = F.struct(
         count.alias("fields"),
         reason.alias("reason"),
         typed["id"].alias("id"),
-        values["auto"].alias("auto"),
+        v["auto"].alias("auto"),
         typed["gasoline_consumption"].alias("gasoline_consumption"),
         typed["price"].alias("price"),
         typed["order_date"].alias("order_date"),
-        values["person_name"].alias("person"),
-        values["phone"].alias("phone"),
+        v["person_name"].alias("person"),
+        v["phone"].alias("phone"),
         typed["discount"].alias("discount"),
-        values["brand_origin"].alias("brand_origin"),
-    ]
-    return F.struct(*parts)
+        v["brand_origin"].alias("brand_origin"),
+    )
+    return values.select(*keep, rec.alias(out_col))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from autoledger.functions.csv import parse_record
+from autoledger.functions.csv import parse_records
 from autoledger.schema import RAW_COLUMNS
 
 HEADER_LINE = 1
@@ -30,16 +30,24 @@ HEADER_LINE = 1
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after the header, each with its parsed record in column ``rec``."""
-    return lines.where(F.col("line_no") > HEADER_LINE).select(
-        "file_id", "line_no", "line", parse_record(F.col("line")).alias("rec")
-    )
+    body = lines.where(F.col("line_no") > HEADER_LINE).select("file_id", "line_no", "line")
+    return parse_records(body)
 
 
 def line_quarantine(lines: DataFrame) -> DataFrame:
-    """Every data line that cannot be typed, with the first reason it fails."""
-    parsed = data_lines(lines)
-    return parsed.where(F.col("rec.reason").isNotNull()).select(
-        "file_id", "line_no", "line", F.col("rec.reason").alias("reason")
+    """Every data line that cannot be typed, with the first reason it fails.
+
+    The selection is an explode of a zero-or-one element array rather than a
+    filter: a filter on the parse result would be pushed below the parse
+    and inline the field split once per reference, while a generator keeps
+    the parse evaluated once per line.
+    """
+    reason = F.col("rec.reason")
+    failing = F.when(reason.isNotNull(), F.array(reason)).otherwise(
+        F.array().cast("array<string>")
+    )
+    return data_lines(lines).select(
+        "file_id", "line_no", "line", F.explode(failing).alias("reason")
     )
 
 
