@@ -185,6 +185,12 @@ def feed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.line_quarantine(lines)
 
 
+def dealer_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dealer code: deliveries by status, rows loaded and bad lines sent."""
+    files, lines = _feed(spark, data_dir)
+    return feed.dealer_summary(files, lines)
+
+
 def feed_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every deliverable file to a new raw sales table; the rows committed."""
     files, lines = _feed(spark, data_dir)

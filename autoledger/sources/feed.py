@@ -127,3 +127,23 @@ def late_rows(files: DataFrame, lines: DataFrame, max_days: int = 30) -> DataFra
         F.datediff("received_date", "order_date").cast("int").alias("days_late"),
     )
     return late.where(F.col("days_late") > max_days)
+
+
+STATUSES = ("loaded", "duplicate", "rejected", "count_mismatch", "empty")
+
+
+def dealer_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per dealer: deliveries by status, data lines loaded and bad lines sent.
+
+    Built on the per-delivery checks (one row per delivery), so the group per
+    dealer is a small partial aggregate however many lines its files hold.
+    """
+    checks = file_checks(files, lines).join(files.select("file_id", "dealer_code"), "file_id")
+    status = F.col("status")
+    return checks.groupBy("dealer_code").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        *[F.count_if(status == s).alias(s) for s in STATUSES],
+        F.sum(F.when(status == "loaded", F.col("data_lines")).otherwise(0)).alias("rows_loaded"),
+        F.sum("bad_lines").alias("bad_lines"),
+    )
+

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 FIELDS = ("id", "auto", "gasoline_consumption", "price", "date", "person_name",
@@ -169,3 +169,16 @@ def monthly(files: list[dict], lines: list[dict]) -> list[tuple]:
             avg = (sum(known) / len(known)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         out.append((year, month, len(prices), avg))
     return out
+
+
+def dealer_summary(files: list[dict], lines: list[dict]) -> list[tuple]:
+    dealer = {f["file_id"]: f["dealer_code"] for f in files}
+    out = defaultdict(lambda: [0, Counter(), 0, 0])
+    for file_id, _name, data, bad, _declared, status in file_checks(files, lines):
+        d = out[dealer[file_id]]
+        d[0] += 1
+        d[1][status] += 1
+        d[2] += data if status == "loaded" else 0
+        d[3] += bad
+    statuses = ("loaded", "duplicate", "rejected", "count_mismatch", "empty")
+    return [(code, d[0], *[d[1][s] for s in statuses], d[2], d[3]) for code, d in out.items()]

@@ -65,6 +65,14 @@ def test_late_rows(spark, feed_dir):
     assert compare_rows(df, feed_model.late(files, lines)) == []
 
 
+def test_dealer_summary(spark, feed_dir):
+    files, lines = _tables(feed_dir)
+    df = catalog.dealer_delivery_summary(spark, feed_dir)
+    assert df.columns == ["dealer_code", "deliveries", "loaded", "duplicate", "rejected",
+                          "count_mismatch", "empty", "rows_loaded", "bad_lines"]
+    assert compare_rows(df, feed_model.dealer_summary(files, lines)) == []
+
+
 def test_quoted_fields_and_null_words():
     # Made-up records covering the quoting and NULL rules.
     reason, v = feed_model.parse('7,"Orbis X, ""red""",NULL,100.5,2020-01-02,"",n/a,NULL,Japan')
