@@ -202,7 +202,7 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     _files, lines = _feed(spark, data_dir)
     root = _run_folder(spark, "feed_stream")
     rows_path, _ = ingest.run_ingest(spark, _table_path(data_dir, "feed_files"), lines, root)
-    return spark.read.schema(ingest.ROWS_SCHEMA).parquet(rows_path)
+    return ingest.read_batches(spark, rows_path).select(*ingest.ROWS_SCHEMA.fieldNames())
 
 
 def stream_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,32 @@
 """Streaming ingest of delivered files, in arrival order, exactly once.
 
-The stream's rows are deliveries (the files table as it grows). Each
-micro-batch:
-
-1. adds per-file line counts from the lines table (a stream-static join on
-   the file id) and judges every delivery on its own: empty, rejected or
-   count mismatch;
-2. decides re-sends with state kept per file name: the first delivery of a
-   name that passes its own checks is ``loaded`` and remembered; later ones
-   are ``duplicate``. The state function sees only the deliveries of one
-   name, sorted by arrival, so a delivery's status depends on itself and on
-   earlier arrivals only, and never changes afterwards;
-3. joins the loaded deliveries to their typed lines and appends them to the
-   raw sales table through Spark's file sink, whose commit log makes the
-   output exactly-once across stops and restarts.
-
-Rejected deliveries' bad lines go to a quarantine table the same way. The
-per-name state holds one flag; the Python state function runs once per
-file name and micro-batch, never once per line.
+The stream's rows are deliveries (the files table as it grows), read with a
+bound on files per micro-batch. Each micro-batch is decided and written in
+``foreachBatch``, touching only its own deliveries:
+
+1. the batch's file ids (one row per delivery, bounded by the trigger) become
+   an ``IN`` filter on the lines table, which reaches the Parquet scan, so
+   the batch counts and types only its own files' lines instead of joining
+   the whole lines table on every trigger;
+2. each delivery is judged on its own (empty, rejected, count mismatch), and
+   re-sends are decided against the statuses of earlier micro-batches (a
+   table with one folder per batch, read only for batches before this one
+   and only for the batch's file names) and earlier deliveries of the same
+   name in this batch, in arrival order. A delivery's status therefore
+   depends on itself and on earlier arrivals only, and never changes;
+3. statuses, typed rows of loaded deliveries and bad lines of rejected ones
+   are written to folders named by the batch id, with overwrite. A batch
+   replayed after a failure reads the same earlier statuses, reaches the same
+   decisions and rewrites the same folders, so nothing is emitted twice;
+   the stream's checkpoint records which batches are done.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from autoledger.functions import mean_of
 from autoledger.schema import RAW_SALES
@@ -39,86 +36,123 @@ ROWS_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType()), T.StructField("line_no", T.IntegerType())]
     + list(RAW_SALES.fields)
 )
-_DECISION = "file_id long, file_name string, status string"
-_STATE = "loaded boolean"
+BATCH_COL = "ingest_batch"
+STATUS_SCHEMA = T.StructType(
+    [T.StructField("file_id", T.LongType()), T.StructField("file_name", T.StringType()),
+     T.StructField("status", T.StringType())]
+)
 
 
-def _status_decider():
-    """The state function deciding re-sends, made here so it ships with its own code."""
+def _make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` on its file system (a no-op if it exists), so a stream can watch it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
-    def decide(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-        """Statuses of one file name's new deliveries, given whether it was loaded before."""
-        loaded = bool(state.get[0]) if state.exists else False
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(
-            ["received_at", "file_id"]
-        )
-        statuses = []
-        for own in rows["own_status"]:
-            if isinstance(own, str):
-                statuses.append(own)
-            elif loaded:
-                statuses.append("duplicate")
-            else:
-                statuses.append("loaded")
-                loaded = True
-        state.update((loaded,))
-        yield pd.DataFrame(
-            {"file_id": rows["file_id"].astype("int64"), "file_name": key[0], "status": statuses}
-        )
 
-    return decide
-
-
-def delivery_statuses(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
-    """A stream of (file_id, file_name, status), one row per arriving delivery."""
-    counts = line_counts(lines)
-    judged = deliveries.join(counts, "file_id", "left").select(
-        "file_id",
-        "file_name",
-        "received_at",
-        intrinsic_status(
-            F.coalesce("data_lines", F.lit(0)),
-            F.coalesce("bad_lines", F.lit(0)),
-            F.col("declared_rows"),
-        ).alias("own_status"),
+def _batch_folder(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
+
+
+def decide_batch(deliveries: DataFrame, lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Statuses of one micro-batch of deliveries: ``file_id, file_name, status``.
+
+    ``earlier`` holds the statuses of earlier micro-batches (``file_name``,
+    ``status``); ``deliveries`` must be small enough to list its ids, which
+    the trigger's file limit ensures.
+    """
+    ids = [r["file_id"] for r in deliveries.select("file_id").collect()]
+    names = [r["file_name"] for r in deliveries.select("file_name").distinct().collect()]
+    counts = line_counts(lines.where(F.col("file_id").isin(ids)))
+    loaded_before = (
+        earlier.where((F.col("status") == "loaded") & F.col("file_name").isin(names))
+        .select("file_name", F.lit(True).alias("loaded_before"))
+        .distinct()
+    )
+    judged = deliveries.join(counts, "file_id", "left").join(loaded_before, "file_name", "left")
+    own = intrinsic_status(
+        F.coalesce("data_lines", F.lit(0)),
+        F.coalesce("bad_lines", F.lit(0)),
+        F.col("declared_rows"),
     )
-    return judged.groupBy("file_name").applyInPandasWithState(
-        _status_decider(), _DECISION, _STATE, "append", GroupStateTimeout.NoTimeout
+    in_batch = Window.partitionBy("file_name").orderBy("received_at", "file_id").rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    passed_in_batch = F.coalesce(F.max(own.isNull()).over(in_batch), F.lit(False))
+    duplicate = F.coalesce(F.col("loaded_before"), F.lit(False)) | passed_in_batch
+    status = F.coalesce(own, F.when(duplicate, F.lit("duplicate")).otherwise(F.lit("loaded")))
+    return judged.select("file_id", "file_name", status.alias("status"))
 
 
-def start_ingest(
-    deliveries: DataFrame,
-    lines: DataFrame,
-    rows_path: str,
-    quarantine_path: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start the ingest: typed rows of loaded deliveries, and bad lines of rejected ones.
+def write_batch(deliveries: DataFrame, batch_id: int, lines: DataFrame, root: str) -> None:
+    """Decide one micro-batch and write its statuses, rows and bad lines.
 
-    ``deliveries`` is a streaming DataFrame of the files table. Progress and
-    state live under ``checkpoint_dir``; restarting with the same folders
-    resumes where the last committed micro-batch ended.
+    Outputs go to folders named by the batch id and are overwritten, so a
+    batch replayed after a failure rewrites the same rows instead of adding
+    them again.
     """
-    statuses = delivery_statuses(deliveries, lines)
-    loaded = statuses.where(F.col("status") == "loaded").select("file_id")
-    rows = loaded.join(typed_rows(lines), "file_id")
-    rejected = statuses.where(F.col("status") == "rejected").select("file_id")
-    bad = rejected.join(line_quarantine(lines), "file_id")
-    root = checkpoint_dir.rstrip("/")
-    queries = []
-    for name, df, path in (("rows", rows, rows_path), ("quarantine", bad, quarantine_path)):
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", f"{root}/{name}")
-            .outputMode("append")
+    spark = deliveries.sparkSession
+    deliveries = deliveries.persist()
+    try:
+        earlier = read_batches(spark, f"{root}/statuses", STATUS_SCHEMA).where(
+            F.col(BATCH_COL) < batch_id
         )
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    return queries
+        decided = decide_batch(deliveries, lines, earlier)
+        decided.write.mode("overwrite").parquet(_batch_folder(f"{root}/statuses", batch_id))
+        written = spark.read.schema(STATUS_SCHEMA).parquet(
+            _batch_folder(f"{root}/statuses", batch_id)
+        )
+        by_status: dict[str, list[int]] = {"loaded": [], "rejected": []}
+        for r in written.where(F.col("status").isin(*by_status)).collect():
+            by_status[r["status"]].append(r["file_id"])
+        for ids, name, make in (
+            (by_status["loaded"], "rows", typed_rows),
+            (by_status["rejected"], "quarantine", line_quarantine),
+        ):
+            if ids:
+                own = lines.where(F.col("file_id").isin(ids))
+                make(own).write.mode("overwrite").parquet(_batch_folder(f"{root}/{name}", batch_id))
+    finally:
+        deliveries.unpersist()
+
+
+def start_ingest(deliveries: DataFrame, lines: DataFrame, root: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Start the ingest of a streaming DataFrame of deliveries into ``root``.
+
+    Statuses, rows and bad lines land under ``root`` in ``statuses``,
+    ``rows`` and ``quarantine``, one folder per micro-batch (read them with
+    :func:`read_batches`); the stream's progress is checkpointed under
+    ``root/_checkpoints``. Restarting with the same ``root`` resumes after
+    the last committed micro-batch.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, lines, root)
+
+    writer = (
+        deliveries.writeStream.option("checkpointLocation", f"{root}/_checkpoints/deliveries")
+        .foreachBatch(write)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType = None) -> DataFrame:
+    """Everything written by the ingest under ``path``, with its ``ingest_batch`` column."""
+    schema = schema or ROWS_SCHEMA
+    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
+    try:
+        return spark.read.schema(with_batch).parquet(path)
+    except Exception:  # nothing ingested yet
+        return spark.createDataFrame([], with_batch)
 
 
 def start_monthly_price(rows_stream: DataFrame, result_path: str, checkpoint_dir: str,
@@ -130,16 +164,7 @@ def start_monthly_price(rows_stream: DataFrame, result_path: str, checkpoint_dir
     replayed batch writes the same result and nothing is counted twice.
     Late rows land in the month of their sale date whenever they arrive.
     """
-    d = F.col("order_date")
-    totals = (
-        rows_stream.where(d.isNotNull())
-        .groupBy(F.year(d).alias("year"), F.month(d).alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("sales"),
-            F.sum("price").alias("price_total"),
-            F.count("price").alias("priced"),
-        )
-    )
+    totals = monthly_totals(rows_stream)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_path)
@@ -153,6 +178,20 @@ def start_monthly_price(rows_stream: DataFrame, result_path: str, checkpoint_dir
     return writer.start()
 
 
+def monthly_totals(rows: DataFrame) -> DataFrame:
+    """Sales, price total and priced rows per year and month of the sale date."""
+    d = F.col("order_date")
+    return (
+        rows.where(d.isNotNull())
+        .groupBy(F.year(d).alias("year"), F.month(d).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.sum("price").alias("price_total"),
+            F.count("price").alias("priced"),
+        )
+    )
+
+
 def monthly_price(totals: DataFrame) -> DataFrame:
     """Final form of the running totals: sales and exact mean price per month."""
     return totals.select(
@@ -171,7 +210,7 @@ def stream_path(path: str) -> str:
 
 
 def run_ingest(spark: SparkSession, deliveries_path: str, lines: DataFrame,
-               root: str) -> tuple[str, str]:
+               root: str, max_files_per_batch: int = 1000) -> tuple[str, str]:
     """Ingest every delivery registered under ``deliveries_path`` and stop when caught up.
 
     Output and progress live under ``root``: rows in ``rows``, bad lines in
@@ -179,17 +218,27 @@ def run_ingest(spark: SparkSession, deliveries_path: str, lines: DataFrame,
     same ``root`` picks up only deliveries registered since.
     """
     schema = spark.read.parquet(deliveries_path).schema
-    deliveries = spark.readStream.schema(schema).parquet(stream_path(deliveries_path))
-    rows_path, quarantine_path = f"{root}/rows", f"{root}/quarantine"
-    for query in start_ingest(deliveries, lines, rows_path, quarantine_path,
-                              f"{root}/_checkpoints"):
-        query.awaitTermination()
-    return rows_path, quarantine_path
+    deliveries = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_batch)
+        .parquet(stream_path(deliveries_path))
+    )
+    outputs = f"{root}/rows", f"{root}/quarantine"
+    for path in outputs:
+        _make_folder(spark, path)
+    start_ingest(deliveries, lines, root).awaitTermination()
+    return outputs
 
 
 def run_monthly_price(spark: SparkSession, rows_path: str, root: str) -> str:
     """Bring the running monthly totals up to date with the ingested rows; their path."""
-    rows = spark.readStream.schema(ROWS_SCHEMA).parquet(rows_path)
+    with_batch = T.StructType(
+        list(ROWS_SCHEMA.fields) + [T.StructField(BATCH_COL, T.LongType())]
+    )
+    rows = spark.readStream.schema(with_batch).parquet(rows_path)
     totals_path = f"{root}/monthly_totals"
     start_monthly_price(rows, totals_path, f"{root}/_checkpoints/monthly").awaitTermination()
+    if not _exists(spark, totals_path):
+        empty = spark.createDataFrame([], ROWS_SCHEMA)
+        monthly_totals(empty).write.mode("overwrite").parquet(totals_path)
     return totals_path

@@ -24,7 +24,7 @@ def test_restart_loads_each_delivery_once(spark, odd_dir, tmp_path):
     root = str(tmp_path / "ingest")
 
     rows_path, _ = ingest.run_ingest(spark, str(arrivals), lines, root)
-    first = spark.read.schema(ingest.ROWS_SCHEMA).parquet(rows_path).count()
+    first = ingest.read_batches(spark, rows_path).select(*ingest.ROWS_SCHEMA.fieldNames()).count()
     first_files = files.slice(0, half).to_pylist()
     all_lines = pq.read_table(Path(odd_dir) / "feed_lines.parquet").to_pylist()
     assert first == len(feed_model.loaded(first_files, all_lines))
@@ -32,7 +32,7 @@ def test_restart_loads_each_delivery_once(spark, odd_dir, tmp_path):
     pq.write_table(files.slice(half), arrivals / "part-1.parquet")
     ingest.run_ingest(spark, str(arrivals), lines, root)
     ingest.run_ingest(spark, str(arrivals), lines, root)  # nothing new: writes nothing
-    rows = spark.read.schema(ingest.ROWS_SCHEMA).parquet(rows_path)
+    rows = ingest.read_batches(spark, rows_path).select(*ingest.ROWS_SCHEMA.fieldNames())
     assert compare_rows(rows, feed_model.loaded(files.to_pylist(), all_lines)) == []
     assert rows.select("file_id", "line_no").distinct().count() == rows.count()
 
