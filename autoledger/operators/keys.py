@@ -7,7 +7,9 @@ operator numbers rows in two passes instead:
 1. range-partition on the full sort key and sort each partition;
 2. tag every row with its partition and its position inside it, and
    materialise that with a reliable checkpoint, so both later passes see the
-   same partition boundaries (they are sampled, hence not repeatable);
+   same partition boundaries (they are sampled, hence not repeatable). The
+   input is persisted for the length of this step, so the sampling pass and
+   the partitioning pass do not both compute it;
 3. count the rows of each partition and take a running total over that
    table, whose size is bounded by the partition count, not the data;
 4. broadcast those offsets and add them to the positions.
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,13 +56,17 @@ def dense_ids(
     if salt_ties:
         df = df.withColumn(_SALT, F.rand(17))
         keys.append(F.col(_SALT).asc())
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     pid = F.spark_partition_id()
-    tagged = ranged.select(
-        "*",
-        pid.alias(_PID),
-        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias(_POS),
-    ).checkpoint(eager=True)
+    try:
+        tagged = ranged.select(
+            "*",
+            pid.alias(_PID),
+            (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias(_POS),
+        ).checkpoint(eager=True)
+    finally:
+        source.unpersist()
     sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         _PID,
