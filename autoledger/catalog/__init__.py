@@ -285,6 +285,18 @@ def country_year_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_year_price_range(_shop(spark, data_dir))
 
 
+def discount_summary_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.discount_summary_by_brand(_shop(spark, data_dir))
+
+
+def repeat_buyers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeat_buyers_by_year(_shop(spark, data_dir))
+
+
+def top_models_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_models_by_brand(_shop(spark, data_dir), 3)
+
+
 def approx_price_median_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_price_median_by_brand(_shop(spark, data_dir))
 

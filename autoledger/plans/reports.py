@@ -337,3 +337,78 @@ def customer_namesakes(wh: Warehouse) -> DataFrame:
         )
         .where(F.col("records") >= 2)
     )
+
+
+def discount_summary_by_brand(wh: Warehouse) -> DataFrame:
+    """Per brand: sales, discounted sales, mean discount, list and paid revenue, discount given.
+
+    ``mean_discount`` is the exact mean of the non-NULL discounts, rounded
+    once; ``discount_given`` is list revenue minus paid revenue. The fact is
+    summed per car first, so the brand joins move one row per car.
+    """
+    per_car = wh.sales.groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("discount") > 0).alias("discounted"),
+        F.sum("discount").alias("discount_total"),
+        F.count("discount").alias("discount_n"),
+        F.sum("base_price").alias("list_total"),
+        F.sum("final_price").alias("paid_total"),
+    )
+    joined = per_car.join(car_brands(wh).select("car_id", "brand_name"), "car_id")
+    summed = joined.groupBy("brand_name").agg(
+        F.sum("n").alias("sales"),
+        F.sum("discounted").alias("discounted_sales"),
+        mean_of(F.sum("discount_total"), F.sum("discount_n"), out="decimal(5,2)").alias(
+            "mean_discount"
+        ),
+        F.sum("list_total").cast(TOTAL).alias("list_revenue"),
+        F.sum("paid_total").cast(TOTAL).alias("paid_revenue"),
+    )
+    return summed.withColumn(
+        "discount_given", (F.col("list_revenue") - F.col("paid_revenue")).cast(TOTAL)
+    )
+
+
+def repeat_buyers_by_year(wh: Warehouse) -> DataFrame:
+    """Per year of sale: buyers, buyers with two or more purchases, and their share.
+
+    Buyers are customer records with a stored row; sales are first counted
+    per (year, customer), so the semi join to customers moves one row per
+    buyer and year, and a fleet buyer is one partial count.
+    """
+    d = F.col("order_date")
+    per_buyer = (
+        wh.sales.where(d.isNotNull())
+        .groupBy(F.year(d).alias("year"), "customer_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    known = per_buyer.join(
+        wh.customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi"
+    )
+    return known.groupBy("year").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("n") >= 2).alias("repeat_buyers"),
+        percentage(F.count_if(F.col("n") >= 2), F.count(F.lit(1))).alias("repeat_share"),
+    )
+
+
+def top_models_by_brand(wh: Warehouse, k: int = 3) -> DataFrame:
+    """The ``k`` model names of each brand with the most sales; ties to the smaller name.
+
+    Model rows that share a name under one brand count together. The window
+    ranks per-model totals, one row per model name, so a brand's partition
+    holds its models, never its sales.
+    """
+    per_car = wh.sales.groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("final_price").alias("total")
+    )
+    per_model = (
+        per_car.join(car_brands(wh).select("car_id", "brand_name", "model_name"), "car_id")
+        .groupBy("brand_name", "model_name")
+        .agg(F.sum("n").alias("sales"), F.sum("total").cast(TOTAL).alias("revenue"))
+    )
+    order = Window.partitionBy("brand_name").orderBy(F.col("sales").desc(), F.col("model_name"))
+    ranked = per_model.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(
+        "brand_name", "rank", "model_name", "sales", "revenue"
+    )
