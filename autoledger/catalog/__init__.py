@@ -367,7 +367,9 @@ def raw_brand_year_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_year_price_of_feed(raw: DataFrame) -> DataFrame:
     """Mean price paid per brand and year of any raw feed, built through the warehouse."""
-    return reports.report_brand_year_price(normalize.WarehouseBuild(raw).report_view())
+    return reports.report_brand_year_price(
+        normalize.WarehouseBuild(raw).report_view(customer_ids=False)
+    )
 
 
 def raw_missing_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +377,9 @@ def raw_missing_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_country_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_country_price_range(_built(spark, data_dir).report_view())
+    return reports.report_country_price_range(
+        _built(spark, data_dir).report_view(customer_ids=False)
+    )
 
 
 def raw_us_customers(spark: SparkSession, data_dir: str) -> DataFrame:

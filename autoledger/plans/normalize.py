@@ -221,8 +221,14 @@ def _checked_sale_columns() -> list:
 
 
 def priced_sales(raw: DataFrame, lookup: DataFrame, cars: DataFrame,
-                 customers: DataFrame) -> DataFrame:
-    """The sales fact without its ids: one checked row per surviving raw row."""
+                 customers: DataFrame | None) -> DataFrame:
+    """The sales fact without its ids: one checked row per surviving raw row.
+
+    With ``customers`` set to None the result has no ``customer_id`` and skips
+    the join on the buyer: every surviving sale names exactly one row of the
+    customers dimension (which holds each distinct name and phone once), so
+    that join neither drops nor repeats a sale.
+    """
     sales = surviving_sales(raw, lookup)
     with_car = sales.join(
         cars.select(
@@ -232,6 +238,8 @@ def priced_sales(raw: DataFrame, lookup: DataFrame, cars: DataFrame,
         ),
         (F.col("model_id") == F.col("c_model_id")) & (F.col("color_id") == F.col("c_color_id")),
     )
+    if customers is None:
+        return with_car.select("car_id", *_checked_sale_columns())
     cust = customers.select(
         F.col("id").alias("customer_id"),
         F.col("full_name").alias("c_name"),
@@ -303,17 +311,46 @@ class WarehouseBuild:
     def unnumbered_sales(self) -> DataFrame:
         return priced_sales(self.raw, self.lookup, self.cars, self.customers)
 
+    @cached_property
+    def buyerless_sales(self) -> DataFrame:
+        return priced_sales(self.raw, self.lookup, self.cars, None)
+
     def warehouse(self) -> Warehouse:
         return Warehouse(**{name: getattr(self, name) for name in TABLES})
 
-    def report_view(self) -> Warehouse:
-        """The warehouse for reports that never read a sale's own id.
+    def report_view(self, customer_ids: bool = True) -> "ReportView":
+        """The warehouse for reports that never read a sale's own id; see :class:`ReportView`."""
+        return ReportView(self, customer_ids)
+
+
+class ReportView:
+    """The warehouse as a report reads it, each table built on first read.
+
+    Sales keep every column but ``id``, so building them skips the numbering
+    pass over the largest table, and a report that reads only the models
+    builds only the dimensions the models need. Without ``customer_ids`` the
+    sales also lack ``customer_id`` and skip the shuffle of every sale on the
+    buyer's name (see :func:`priced_sales`); a report that reads the column
+    then fails to resolve it rather than returning something else.
+    """
+
+    def __init__(self, build: WarehouseBuild, customer_ids: bool = True):
+        self._build = build
+        self._customer_ids = customer_ids
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name == "sales":
+            b = self._build
+            return b.unnumbered_sales if self._customer_ids else b.buyerless_sales
+        if name in TABLES:
+            return getattr(self._build, name)
+        raise AttributeError(name)
+
+    def table(self, name: str) -> DataFrame:
+        return getattr(self, name)
 
-        Sales keep every column but ``id``, so building them skips the
-        numbering pass over the largest table.
-        """
-        dims = {name: getattr(self, name) for name in TABLES if name != "sales"}
-        return Warehouse(**dims, sales=self.unnumbered_sales)
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in TABLES}
 
 
 def build_warehouse(raw: DataFrame) -> Warehouse:
