@@ -5,11 +5,14 @@ A global ``row_number()`` window sends every row to one task, and
 operator numbers rows in two passes instead:
 
 1. range-partition on the full sort key and sort each partition;
-2. tag every row with its partition and its position inside it, and
-   materialise that with a reliable checkpoint, so both later passes see the
-   same partition boundaries (they are sampled, hence not repeatable). The
-   input is persisted for the length of this step, so the sampling pass and
-   the partitioning pass do not both compute it;
+2. tag every row with its partition and its position inside it, and write
+   that once as a Parquet table in the shared folder, so both later passes
+   see the same partition boundaries (they are sampled, hence not
+   repeatable) even if an executor is lost. Unlike a reliable checkpoint,
+   which counts the rows in one job and recomputes and re-sorts them in a
+   second to save them, the write is one job, and the next pass reads one
+   column of it. The input is persisted for the length of this step, so the
+   sampling pass and the partitioning pass do not both compute it;
 3. count the rows of each partition and take a running total over that
    table, whose size is bounded by the partition count, not the data;
 4. broadcast those offsets and add them to the positions.
@@ -21,6 +24,7 @@ rows are identical in every output column, so their ids are interchangeable.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -50,7 +54,7 @@ def dense_ids(
     The result puts ``id_col`` first, followed by the input columns.
     """
     spark = df.sparkSession
-    shared_dir(spark)
+    staged = f"{shared_dir(spark)}/dense_ids/{uuid.uuid4().hex}"
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [_sort_col(c) for c in order_by]
     if salt_ties:
@@ -60,13 +64,14 @@ def dense_ids(
     ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     pid = F.spark_partition_id()
     try:
-        tagged = ranged.select(
+        ranged.select(
             "*",
             pid.alias(_PID),
             (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias(_POS),
-        ).checkpoint(eager=True)
+        ).write.mode("errorifexists").parquet(staged)
     finally:
         source.unpersist()
+    tagged = spark.read.parquet(staged)
     sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         _PID,
