@@ -1,74 +1,64 @@
-"""Connected components of records linked through shared values.
+"""Connected components of records linked by pairs or through shared values.
 
-Records are linked when they share a value of any link key (a name, a phone
-number). Instead of pairing records up, which is quadratic in a popular
-value, every record and every key value form a bipartite graph and labels
-are propagated along it: each round, a key value takes the smallest label of
-its records and each record the smallest label of its key values. Both steps
-are grouped minimums, so a key shared by a third of all records is one
-partially aggregated group, not a billion pairs. The loop ends when no label
-changes; the number of rounds is bounded by the graph's diameter. Each round
-is checkpointed to the shared folder so the lineage stays short and a lost
-executor recomputes one round, not all of them.
+Records that share a value (a name, a phone number) are linked to the smallest
+record with that value, never to each other, so a popular value costs one link
+per record. Two steps then alternate: every record hands its larger neighbours,
+then its smaller ones, to the smallest record it knows. Each component shrinks to a
+star around its smallest record, in a number of rounds that grows with the
+logarithm of its longest chain. The loop ends when a round changes nothing.
+Each step is written to the shared folder, so the lineage stays short and
+the join on a popular record can be split.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from autoledger.session import shared_dir
+from autoledger.operators.staging import written
+
+
+def _handed_over(links: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Link each neighbour ``b`` of ``a`` to the smallest of ``a`` and all that ``links`` ties it to."""
+    smallest = written(links.groupBy("a").agg(F.least("a", F.min("b")).alias("low")))
+    moved = neighbours.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return written(moved.unionByName(smallest.select("a", F.col("low").alias("b"))).where("a > b").distinct())
 
 
-def connected_components(
-    records: DataFrame,
-    id_col: str,
-    keys: dict[str, Column],
-    max_rounds: int = 100,
-) -> DataFrame:
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """``id, label`` for every id of the linked pairs ``(a, b)``: the smallest id it is connected to.
+
+    Ids are integers. Pairs may repeat and stand in either order; a NULL or an
+    id paired with itself links nothing and gets no row of its own.
+    """
+    links = written(pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        links = _handed_over(both, both.where("b > a"))
+        links = _handed_over(links, links)
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == state:
+            break
+        state = now
+    return links.select(F.col("a").alias("id"), F.col("b").alias("label")).unionByName(
+        links.select(F.col("b").alias("id"), F.col("b").alias("label")).distinct())
+
+
+def connected_components(records: DataFrame, id_col: str, keys: dict[str, Column]) -> DataFrame:
     """Label each record with the smallest id of its component and the component size.
 
     ``keys`` maps a key kind to a column expression over ``records``; a NULL
     key value links nothing. Returns ``id_col, cluster_id, cluster_size``.
     """
-    shared_dir(records.sparkSession)
-    ids = records.select(F.col(id_col).alias("rid")).distinct()
-    edges = None
-    for kind, expr in keys.items():
-        e = records.select(
-            F.col(id_col).alias("rid"), F.concat(F.lit(kind + ":"), expr).alias("kv")
-        ).where(F.col("kv").isNotNull())
-        edges = e if edges is None else edges.unionByName(e)
-    edges = edges.distinct().checkpoint(eager=True)
-
-    labels = ids.select("rid", F.col("rid").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = (
-            edges.join(labels, "rid")
-            .groupBy("kv")
-            .agg(F.min("label").alias("klabel"))
-        )
-        via_keys = (
-            edges.join(key_min, "kv")
-            .groupBy("rid")
-            .agg(F.min("klabel").alias("nlabel"))
-        )
-        updated = (
-            labels.join(via_keys, "rid", "left")
-            .select(
-                "rid",
-                F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-                (F.coalesce("nlabel", "label") < F.col("label")).alias("changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        labels = updated.select("rid", "label")
-        if updated.where("changed").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
+    ids = records.select(F.col(id_col).alias("id")).distinct()
+    valued = reduce(DataFrame.unionByName, [
+        records.select(F.col(id_col).alias("a"), F.concat(F.lit(kind + ":"), value).alias("value")) for kind, value in keys.items()
+    ]).where("value is not null")
+    first = written(valued.groupBy("value").agg(F.min("a").alias("b")))
+    labels = ids.join(component_labels(valued.join(first, "value").select("a", "b")), "id", "left").select(
+        "id", F.coalesce("label", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("rid").alias(id_col), F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    return labels.join(sizes, "label").select(F.col("id").alias(id_col), F.col("label").alias("cluster_id"), "cluster_size")
