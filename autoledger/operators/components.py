@@ -5,7 +5,7 @@ record with that value, never to each other, so a popular value costs one link
 per record. Two steps then alternate: every record hands its larger neighbours,
 then its smaller ones, to the smallest record it knows. Each component shrinks to a
 star around its smallest record, in a number of rounds that grows with the
-logarithm of its longest chain. The loop ends when a round changes nothing.
+logarithm of its longest chain. The loop ends when only stars are left.
 Each step is written to the shared folder, so the lineage stays short and
 the join on a popular record can be split.
 """
@@ -27,6 +27,14 @@ def _handed_over(links: DataFrame, neighbours: DataFrame) -> DataFrame:
     return written(moved.unionByName(smallest.select("a", F.col("low").alias("b"))).where("a > b").distinct())
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether each component is a star: every linked record has one smaller record, which has none itself."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("smaller")).unionByName(
+        links.select(F.col("b").alias("id"), F.lit(0).alias("smaller")))
+    seen = ends.groupBy("id").agg(F.sum("smaller").alias("smaller"), F.min("smaller").alias("is_low"))
+    return seen.where("smaller > 1 or smaller = 1 and is_low = 0").isEmpty()
+
+
 def component_labels(pairs: DataFrame) -> DataFrame:
     """``id, label`` for every id of the linked pairs ``(a, b)``: the smallest id it is connected to.
 
@@ -34,15 +42,10 @@ def component_labels(pairs: DataFrame) -> DataFrame:
     id paired with itself links nothing and gets no row of its own.
     """
     links = written(pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
+    while not _settled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         links = _handed_over(both, both.where("b > a"))
         links = _handed_over(links, links)
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
-            break
-        state = now
     return links.select(F.col("a").alias("id"), F.col("b").alias("label")).unionByName(
         links.select(F.col("b").alias("id"), F.col("b").alias("label")).distinct())
 
