@@ -33,9 +33,13 @@ BANDS, BAND_ROWS = 12, 4
 SAMPLES = BANDS * BAND_ROWS
 #: Candidates sharing under this part of their samples are not verified: at a true 0.8 that is over three standard deviations.
 SHARED_FROM = 0.6
+#: The same after the first round, when most links are known and pairs just below 0.8 are many.
+SHARED_LATER = 0.7
 #: Leaders compared first within a band value, and how many times more in each further round.
 LEADERS = 8
 
+PAIRS_PER_TASK = 2_000
+
 #: Counters for document frequencies; shingles share them by hash.
 COUNTER_BITS, COUNTER_BLOCK = 20, 1 << 12
 #: Part of a shingle's weight that depends on its rarity. Small, so that an edit to a
@@ -192,8 +196,10 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    order = Window.partitionBy("band").orderBy(F.xxhash64("node"), "node")
     members = written(banded.join(shared, "band"))
+    # The text that others were copied from agrees with most of them, so it leads wherever it occurs.
+    ranks = written(members.groupBy("node").agg(F.sum("size").alias("rank")))
+    order = Window.partitionBy("band").orderBy(F.desc("rank"), "node")
     links = spark.createDataFrame([], "a long, b long")
     compared, leaders = 0, LEADERS
     while True:
@@ -205,11 +211,11 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             labelled = written(labelled.join(mixed_bands.select("band"), "band", "left_semi"))
             if labelled.isEmpty():
                 break
-        leading = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders)
+        leading = labelled.join(ranks, "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders)
         leading = leading.where(F.col("place") > compared).select("band", F.col("node").alias("leader"), F.col("label").alias("leader_label"))
         pairs = (leading.join(labelled, "band").where("leader_label <> label")
                  .select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct())
-        links = written(links.unionByName(verified(pairs, nodes, texts, levels)))
+        links = labels.select(F.col("id").alias("a"), F.col("label").alias("b")).unionByName(verified(pairs, nodes, texts, levels, SHARED_LATER if compared else SHARED_FROM))
         compared, leaders = leaders, leaders * LEADERS
     classed = nodes.join(labels, nodes["node"] == labels["id"], "left").select("copy", F.coalesce("label", "node").alias("class_id"))
     known = sketched.select("id", "copy").join(classed, "copy").groupBy("id").agg(F.min("class_id").alias("class_id"))
@@ -217,14 +223,16 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         key, F.coalesce("class_id", F.col(key).cast("long")).alias("class_id"))
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, levels) -> DataFrame:
+def verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, levels, shared_from: float) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar enough; most others are told by their samples."""
     drawn = nodes.select("node", "samples")
     close = written(
         pairs.join(drawn.withColumnsRenamed({"node": "a", "samples": "left"}), "a").join(drawn.withColumnsRenamed({"node": "b", "samples": "right"}), "b")
-        .where(F.aggregate(F.zip_with("left", "right", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) >= SHARED_FROM * SAMPLES)
+        .where(F.aggregate(F.zip_with("left", "right", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) >= shared_from * SAMPLES)
         .select("a", "b")
     )
+    # A pair is small but costly to verify, so pairs are dealt out by number, not by size.
+    close = close.repartition(close.count() // PAIRS_PER_TASK + 1)
     wanted = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
     found = written(texts.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
 
