@@ -34,7 +34,7 @@ SAMPLES = BANDS * BAND_ROWS
 #: Candidates sharing under this part of their samples are not verified: at a true 0.8 that is over three standard deviations.
 SHARED_FROM = 0.6
 #: The same after the first round, when most links are known and pairs just below 0.8 are many.
-SHARED_LATER = 0.7
+SHARED_LATER = 0.75
 #: Leaders compared first within a band value, and how many times more in each further round.
 LEADERS = 8
 
@@ -184,9 +184,11 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                 bands = np.zeros((len(drawn), BANDS), np.uint64) + salts
                 for i in range(BAND_ROWS):
                     bands = arrays.mixed(bands * arrays.STEP + drawn[:, i::BAND_ROWS])
+                # Tagged by place, so that samples agree only in the same place.
+                tagged = arrays.mixed(drawn + np.arange(SAMPLES, dtype=np.uint64) * arrays.STEP)
                 take = pa.array(first + owner)
                 lists = [pa.FixedSizeListArray.from_arrays(pa.array(a.ravel()), n).cast(pa.list_(a_type)) for a, n, a_type in (
-                    (bands.view(np.int64), BANDS, pa.int64()), (arrays.mixed(drawn).astype(np.uint32).view(np.int32), SAMPLES, pa.int32()))]
+                    (bands.view(np.int64), BANDS, pa.int64()), (tagged.astype(np.uint32).view(np.int32), SAMPLES, pa.int32()))]
                 yield pa.RecordBatch.from_arrays([batch["id"].take(take), batch["copy"].take(take), *lists], ["id", "copy", "bands", "samples"])
 
     copy = F.unhex(F.md5(F.col("text").cast("binary")))
@@ -196,7 +198,11 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = written(banded.join(shared, "band"))
+    alike = written(banded.join(shared, "band"))
+    # From here on only texts that share a band value with another one are read.
+    wanted = alike.select("node").distinct()
+    members = written(alike.join(wanted.join(nodes.select("node", "samples"), "node"), "node"))
+    candidates = written(texts.join(wanted.withColumnRenamed("node", "id"), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
     # The text that others were copied from agrees with most of them, so it leads wherever it occurs.
     ranks = written(members.groupBy("node").agg(F.sum("size").alias("rank")))
     order = Window.partitionBy("band").orderBy(F.desc("rank"), "node")
@@ -204,7 +210,7 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     compared, leaders = 0, LEADERS
     while True:
         labels = written(component_labels(links))
-        labelled = members.join(labels.withColumnRenamed("id", "node"), "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
+        labelled = members.join(labels.withColumnRenamed("id", "node"), "node", "left").select("band", "node", "samples", F.coalesce("label", "node").alias("label"))
         if compared:
             open_bands = members.where(F.col("size") > compared).select("band").distinct()
             mixed_bands = labelled.join(open_bands, "band").groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
@@ -212,10 +218,12 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             if labelled.isEmpty():
                 break
         leading = labelled.join(ranks, "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders)
-        leading = leading.where(F.col("place") > compared).select("band", F.col("node").alias("leader"), F.col("label").alias("leader_label"))
-        pairs = (leading.join(labelled, "band").where("leader_label <> label")
+        leading = leading.where(F.col("place") > compared).select(
+            "band", F.col("node").alias("leader"), F.col("label").alias("leader_label"), F.col("samples").alias("leader_samples"))
+        close = F.size(F.array_intersect("leader_samples", "samples")) >= (SHARED_LATER if compared else SHARED_FROM) * SAMPLES
+        pairs = (leading.join(labelled.withColumnRenamed("band", "_band"), (F.col("band") == F.col("_band")) & (F.col("leader_label") != F.col("label")) & close)
                  .select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct())
-        links = labels.select(F.col("id").alias("a"), F.col("label").alias("b")).unionByName(verified(pairs, nodes, texts, levels, SHARED_LATER if compared else SHARED_FROM))
+        links = labels.select(F.col("id").alias("a"), F.col("label").alias("b")).unionByName(verified(pairs, candidates, levels))
         compared, leaders = leaders, leaders * LEADERS
     classed = nodes.join(labels, nodes["node"] == labels["id"], "left").select("copy", F.coalesce("label", "node").alias("class_id"))
     known = sketched.select("id", "copy").join(classed, "copy").groupBy("id").agg(F.min("class_id").alias("class_id"))
@@ -223,24 +231,17 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         key, F.coalesce("class_id", F.col(key).cast("long")).alias("class_id"))
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, levels, shared_from: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts are similar enough; most others are told by their samples."""
-    drawn = nodes.select("node", "samples")
-    close = written(
-        pairs.join(drawn.withColumnsRenamed({"node": "a", "samples": "left"}), "a").join(drawn.withColumnsRenamed({"node": "b", "samples": "right"}), "b")
-        .where(F.aggregate(F.zip_with("left", "right", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) >= shared_from * SAMPLES)
-        .select("a", "b")
-    )
+def verified(pairs: DataFrame, texts: DataFrame, levels) -> DataFrame:
+    """The pairs ``(a, b)`` whose texts are similar enough."""
+    pairs = written(pairs)
     # A pair is small but costly to verify, so pairs are dealt out by number, not by size.
-    close = close.repartition(close.count() // PAIRS_PER_TASK + 1)
-    wanted = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
-    found = written(texts.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
+    pairs = pairs.repartition(pairs.count() // PAIRS_PER_TASK + 1)
 
     @F.arrow_udf("double")
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(similarities(left, right, levels.value))
 
-    return (close.join(found.withColumnsRenamed({"id": "a", "text": "left"}), "a").join(found.withColumnsRenamed({"id": "b", "text": "right"}), "b")
+    return (pairs.join(texts.withColumnsRenamed({"id": "a", "text": "left"}), "a").join(texts.withColumnsRenamed({"id": "b", "text": "right"}), "b")
             .where(similarity("left", "right") >= SIMILAR_FROM).select("a", "b"))
 
 
