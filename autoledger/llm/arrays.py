@@ -100,4 +100,4 @@ def distinct_sorted(keys: np.ndarray) -> np.ndarray:
 
 def sums_by_text(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """Sum of ``values`` for each of ``count`` texts, ``rows`` holding each value's text."""
-    return np.bincount(rows, weights=values, minlength=count)
+    return np.bincount(rows, weights=values, minlength=count).astype(np.float64)

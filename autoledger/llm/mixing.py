@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autoledger.session import shared_dir
+from autoledger.operators.staging import written
 from autoledger.sources.tables import read_table
 
 DAMPING = 0.7
 #: Share of all tokens that the sample should hold.
 KEPT_SHARE = 0.8
 #: Raking ends when no share is off its target by more than this part of it, or after so many sweeps.
-TOLERANCE, SWEEPS = 0.01, 20
+TOLERANCE, SWEEPS = 0.01, 10
 
 
 def words(text: Column) -> Column:
@@ -47,21 +47,21 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
     ``targets`` gives ``<dimension>, target`` for each dimension. A value
     without a target gets no weight. Sums travel pre-aggregated by value, and
-    each step is checkpointed, so neither a common value nor the number of
+    each step is written out, so neither a common value nor the number of
     sweeps makes a task or a plan large.
     """
     cells = cells.withColumn("weight", F.col("tokens"))
     for dimension, target in targets.items():
         cells = cells.join(target.select(dimension, F.col("target").alias(f"_{dimension}")), dimension)
-    cells = cells.checkpoint()
+    cells = written(cells)
     for _ in range(SWEEPS):
         worst = 0.0
         for dimension in targets:
-            sums = cells.groupBy(dimension).agg(F.sum("weight").alias("_sum"), F.first(f"_{dimension}").alias("_target")).checkpoint()
+            sums = written(cells.groupBy(dimension).agg(F.sum("weight").alias("_sum"), F.first(f"_{dimension}").alias("_target")))
             off = sums.agg(F.max(F.abs(F.col("_sum") / F.nullif(F.col("_target"), F.lit(0.0)) - 1))).first()[0]
             worst = max(worst, off or 0.0)
             factor = F.coalesce(F.col("_target") / F.nullif(F.col("_sum"), F.lit(0.0)), F.lit(0.0))
-            cells = cells.join(sums, dimension).withColumn("weight", F.col("weight") * factor).drop("_sum", "_target").checkpoint()
+            cells = written(cells.join(sums, dimension).withColumn("weight", F.col("weight") * factor).drop("_sum", "_target"))
         if worst <= TOLERANCE:
             break
     return cells.drop(*[f"_{d}" for d in targets])
@@ -92,13 +92,12 @@ def with_probability(documents: DataFrame, dimensions: dict[str, Column], tokens
     A document is sampled if a hash of its key falls below its probability, so
     reruns choose the same documents. Columns of these names are replaced.
     """
-    shared_dir(documents.sparkSession)
     named = {f"_{name}": F.coalesce(value.cast("string"), F.lit("")) for name, value in dimensions.items()}
     cells = documents.select(*[v.alias(k) for k, v in named.items()], tokens.alias("tokens"))
-    cells = cells.groupBy(*named).agg(F.sum("tokens").alias("tokens")).checkpoint()
+    cells = written(cells.groupBy(*named).agg(F.sum("tokens").alias("tokens")))
     targets = {f"_{name}": t.withColumnRenamed(name, f"_{name}") for name, t in (targets or {}).items()}
     targets = {name: targets[name] if name in targets else damped_targets(cells, name) for name in named}
-    cells = probabilities(rake(cells, targets), kept_share).select(*named, F.col("probability").alias("_probability")).checkpoint()
+    cells = written(probabilities(rake(cells, targets), kept_share).select(*named, F.col("probability").alias("_probability")))
     draw = F.pmod(F.xxhash64(F.lit(11), F.col(key)), F.lit(1 << 40)) / float(1 << 40)
     return (documents.withColumns(named).join(cells, [*named], "left")
             .withColumn("probability", F.coalesce("_probability", F.lit(0.0)))

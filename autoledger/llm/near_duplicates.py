@@ -206,7 +206,7 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     # The text that others were copied from agrees with most of them, so it leads wherever it occurs.
     ranks = written(members.groupBy("node").agg(F.sum("size").alias("rank")))
     order = Window.partitionBy("band").orderBy(F.desc("rank"), "node")
-    links = spark.createDataFrame([], "a long, b long")
+    links = done = spark.createDataFrame([], "a long, b long")
     compared, leaders = 0, LEADERS
     while True:
         labels = written(component_labels(links))
@@ -223,6 +223,9 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         close = F.size(F.array_intersect("leader_samples", "samples")) >= (SHARED_LATER if compared else SHARED_FROM) * SAMPLES
         pairs = (leading.join(labelled.withColumnRenamed("band", "_band"), (F.col("band") == F.col("_band")) & (F.col("leader_label") != F.col("label")) & close)
                  .select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct())
+        # A pair can meet again in another band, where its texts lead at other places.
+        pairs = written(pairs.join(done, ["a", "b"], "left_anti"))
+        done = done.unionByName(pairs)
         links = labels.select(F.col("id").alias("a"), F.col("label").alias("b")).unionByName(verified(pairs, candidates, levels))
         compared, leaders = leaders, leaders * LEADERS
     classed = nodes.join(labels, nodes["node"] == labels["id"], "left").select("copy", F.coalesce("label", "node").alias("class_id"))
@@ -233,7 +236,6 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 def verified(pairs: DataFrame, texts: DataFrame, levels) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar enough."""
-    pairs = written(pairs)
     # A pair is small but costly to verify, so pairs are dealt out by number, not by size.
     pairs = pairs.repartition(pairs.count() // PAIRS_PER_TASK + 1)
 

@@ -107,7 +107,7 @@ def fit(texts: DataFrame, labels: DataFrame, label: str = "quality", key: str =
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, schema=pa.schema(
             [("_order", pa.int64()), ("_label", pa.float64()), ("features", pa.list_(pa.int32()))])).sort_by("_order")
-        rows = [row for chunk in table["features"].chunks
+        rows = [row for chunk in table["features"].chunks if len(chunk)
                 for row in np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths().to_numpy())[:-1])]
         if rows:
             model = follow_the_leader(rows, table["_label"].to_numpy())

@@ -30,7 +30,7 @@ SYMBOLS = r"[#*$%&|<>]"
 ROUNDS = 20
 #: Share of good texts, and chances of a good, an absent and a bad vote, before any text is seen.
 #: A bad text usually fails one rule and passes the others, so good votes say little and bad ones much.
-START = {"share": 0.85, "good": (0.87, 0.12, 0.01), "bad": (0.70, 0.10, 0.20)}
+START = {"share": 0.8, "good": (0.875, 0.12, 0.005), "bad": (0.70, 0.10, 0.20)}
 #: Weight of that start, in texts, against the texts themselves.
 START_TEXTS = 20.0
 
