@@ -2,7 +2,8 @@
 
 No rule alone decides. Each votes that a text is good (1) or bad (-1), or
 abstains (0). Expectation-maximisation over the counts of vote patterns, with
-no labels, estimates how each rule votes on good and on bad texts; a text is
+no labels, estimates how each rule votes on good and on bad texts, starting
+from and held near the chances in ``START``; a text is
 kept if its posterior probability of being good is at least one half. Texts
 that fail the two base limits are dropped whatever the votes, and the
 estimate leaves them out. Everything is
@@ -31,8 +32,9 @@ ROUNDS = 20
 #: Share of good texts, and chances of a good, an absent and a bad vote, before any text is seen.
 #: A bad text usually fails one rule and passes the others, so good votes say little and bad ones much.
 START = {"share": 0.8, "good": (0.875, 0.12, 0.005), "bad": (0.70, 0.10, 0.20)}
-#: Weight of that start, in texts, against the texts themselves.
-START_TEXTS = 20.0
+#: Weight of that start: so many times the texts themselves, and so many texts besides. With less, a fault that
+#: only one rule sees is learned as a habit of good texts.
+START_PART, START_TEXTS = 2.0, 20.0
 
 
 def words_in_repeats(words: Column) -> Column:
@@ -120,12 +122,14 @@ def weigh(patterns: DataFrame, names: list[str]) -> Column:
                 here = F.when(F.col(name) == value, F.col("n")).otherwise(0)
                 sums += [F.sum(here * chance).alias(f"good_{name}_{value}"), F.sum(here * (1 - chance)).alias(f"bad_{name}_{value}")]
         seen = {k: v or 0.0 for k, v in patterns.agg(*sums).first().asDict().items()}
-        before, share = share, (seen["good"] + START_TEXTS * START["share"]) / (seen["good"] + seen["bad"] + START_TEXTS)
+        before, total = share, seen["good"] + seen["bad"]
+        held = START_PART * total + START_TEXTS
+        share = (seen["good"] + held * START["share"]) / (total + held)
         for kind, chances in (("good", good), ("bad", bad)):
+            held = START_PART * seen[kind] + START_TEXTS
             for name in names:
-                chances[name] = tuple(
-                    (seen[f"{kind}_{name}_{value}"] + START_TEXTS * first) / (seen[kind] + START_TEXTS)
-                    for value, first in zip((1, 0, -1), START[kind], strict=True))
+                chances[name] = tuple((seen[f"{kind}_{name}_{value}"] + held * first) / (seen[kind] + held)
+                                      for value, first in zip((1, 0, -1), START[kind], strict=True))
         if abs(share - before) < 1e-4:
             break
     return posterior(names, share, good, bad)
