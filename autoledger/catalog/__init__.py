@@ -64,8 +64,8 @@ def _built(spark: SparkSession, data_dir: str) -> normalize.WarehouseBuild:
 # Audits of the stored warehouse.
 
 def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of every stored table; evaluating it fails if one is empty."""
-    return audit.check_non_empty(_shop_tables(spark, data_dir), _shop_label)
+    """Row count of every stored table and whether it has any; a rebuild refuses to publish if one has none."""
+    return audit.check_non_empty(_shop_tables(spark, data_dir), _shop_label, fail=False)
 
 
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,9 +209,8 @@ def stream_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries, keep running monthly totals, and return their final state."""
     _files, lines = _feed(spark, data_dir)
     root = _run_folder(spark, "feed_stream")
-    rows_path, _ = ingest.run_ingest(spark, _table_path(data_dir, "feed_files"), lines, root)
-    totals_path = ingest.run_monthly_price(spark, rows_path, root)
-    return ingest.monthly_price(spark.read.parquet(totals_path))
+    ingest.run_ingest(spark, _table_path(data_dir, "feed_files"), lines, root)
+    return ingest.monthly_price(spark, root)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from autoledger.operators.staging import written
 from autoledger.session import shared_dir
 
 _PID = "__range_part"
@@ -58,9 +59,10 @@ def dense_ids(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [_sort_col(c) for c in order_by]
     if salt_ties:
-        df = df.withColumn(_SALT, F.rand(17))
+        # Written out, so that a task run again after a lost executor finds the same salts.
+        df = written(df.withColumn(_SALT, F.rand(17)))
         keys.append(F.col(_SALT).asc())
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if not salt_ties else df
     ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     pid = F.spark_partition_id()
     try:
@@ -70,7 +72,8 @@ def dense_ids(
             (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias(_POS),
         ).write.mode("errorifexists").parquet(staged)
     finally:
-        source.unpersist()
+        if not salt_ties:
+            source.unpersist()
     tagged = spark.read.parquet(staged)
     sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(

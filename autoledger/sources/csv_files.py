@@ -3,7 +3,9 @@
 ``feed_tables`` turns a folder (or glob) of CSV files into the two tables
 the feed jobs take: one row per file (``file_id``, ``file_name``,
 ``received_at``, ``declared_rows``) and one row per line (``file_id``,
-``line_no``, ``line``). The files are read as text, so every record is then
+``line_no``, ``line``). A file is named by its path below the folder, so
+files of two dealers may share a base name, and a file of no bytes is listed
+though it has no line. The files are read as text, so every record is then
 typed by the same rules as any other delivery (:mod:`autoledger.sources.feed`).
 
 Line numbers are exact without reading a file in one task. A large file is
@@ -15,15 +17,32 @@ one split, so no task ever needs a whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: A file's address as Spark's own listing writes it.
+FILE_PATH = "regexp_replace(_metadata.file_path, '^file:///', 'file:/')"
+
+
+def _name_below(spark: SparkSession, path: str) -> Column:
+    """A file's path below the folder ``path`` names, or below the part of a glob before its first wildcard."""
+    folder = re.split(r"[*?\[{]", path, maxsplit=1)[0]
+    if folder != path:
+        folder = folder.rpartition("/")[0] or "/"
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    start = file_system.makeQualified(hadoop_path).toUri().getRawPath().rstrip("/") + "/"
+    place = F.locate(start, F.col("file_path"))
+    below = F.substr(F.col("file_path"), place + F.lit(len(start)))
+    return F.when(place > 0, below).otherwise(F.regexp_extract("file_path", "([^/]*)$", 1))
+
 
 def feed_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """(files, lines) of every CSV file under ``path``."""
     text = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.expr(FILE_PATH).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.regexp_replace("value", "\r$", "").alias("line"),
@@ -43,9 +62,15 @@ def feed_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         (F.col("before") + F.col("n_in_split")).cast("int").alias("line_no"),
         "line",
     )
-    files = text.groupBy("file_path").agg(F.max("received_at").alias("received_at")).select(
+    # Spark lists files of no bytes but never scans them, so they have no time.
+    names = spark.createDataFrame([(p,) for p in spark.read.text(path).inputFiles()], "file_path string").withColumn("file_path", F.regexp_replace("file_path", "^file:///", "file:/"))
+    times = spark.read.format("binaryFile").load(path).select(  # contents are not read
+        F.expr(FILE_PATH).alias("file_path"), F.col("modificationTime").alias("received_at")
+    )
+    listed = names.join(times, "file_path", "left")
+    files = listed.select(
         file_id.alias("file_id"),
-        F.regexp_extract("file_path", "([^/]*)$", 1).alias("file_name"),
+        _name_below(spark, path).alias("file_name"),
         F.lit(None).cast("string").alias("dealer_code"),
         "received_at",
         F.lit(None).cast("int").alias("declared_rows"),

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from autoledger.functions import mean_of
+from autoledger.operators.staging import path_exists
 from autoledger.schema import RAW_SALES
 from autoledger.sources.feed import intrinsic_status, line_counts, line_quarantine, typed_rows
 
@@ -37,6 +38,11 @@ ROWS_SCHEMA = T.StructType(
     + list(RAW_SALES.fields)
 )
 BATCH_COL = "ingest_batch"
+TOTALS_SCHEMA = T.StructType(
+    [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+     T.StructField("sales", T.LongType()), T.StructField("price_total", T.DecimalType(19, 2)),
+     T.StructField("priced", T.LongType())]
+)
 STATUS_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType()), T.StructField("file_name", T.StringType()),
      T.StructField("status", T.StringType())]
@@ -50,13 +56,6 @@ def _make_folder(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
 
@@ -92,7 +91,7 @@ def decide_batch(deliveries: DataFrame, lines: DataFrame, earlier: DataFrame) ->
 
 
 def write_batch(deliveries: DataFrame, batch_id: int, lines: DataFrame, root: str) -> None:
-    """Decide one micro-batch and write its statuses, rows and bad lines.
+    """Decide one micro-batch and write its statuses, rows, monthly totals and bad lines.
 
     Outputs go to folders named by the batch id and are overwritten, so a
     batch replayed after a failure rewrites the same rows instead of adding
@@ -119,6 +118,10 @@ def write_batch(deliveries: DataFrame, batch_id: int, lines: DataFrame, root: st
             if ids:
                 own = lines.where(F.col("file_id").isin(ids))
                 make(own).write.mode("overwrite").parquet(_batch_folder(f"{root}/{name}", batch_id))
+        if by_status["loaded"]:
+            rows = spark.read.schema(ROWS_SCHEMA).parquet(_batch_folder(f"{root}/rows", batch_id))
+            totals = monthly_totals(rows)
+            totals.write.mode("overwrite").parquet(_batch_folder(f"{root}/monthly_totals", batch_id))
     finally:
         deliveries.unpersist()
 
@@ -149,33 +152,9 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType = None) ->
     """Everything written by the ingest under ``path``, with its ``ingest_batch`` column."""
     schema = schema or ROWS_SCHEMA
     with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    try:
-        return spark.read.schema(with_batch).parquet(path)
-    except Exception:  # nothing ingested yet
+    if not path_exists(spark, path):  # nothing ingested yet
         return spark.createDataFrame([], with_batch)
-
-
-def start_monthly_price(rows_stream: DataFrame, result_path: str, checkpoint_dir: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Running sales count and price totals per sales month over ingested rows.
-
-    The aggregate state is one row per month; each micro-batch rewrites the
-    small result table with the full current totals (complete mode), so a
-    replayed batch writes the same result and nothing is counted twice.
-    Late rows land in the month of their sale date whenever they arrive.
-    """
-    totals = monthly_totals(rows_stream)
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
-
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return spark.read.schema(with_batch).parquet(path)
 
 
 def monthly_totals(rows: DataFrame) -> DataFrame:
@@ -192,14 +171,16 @@ def monthly_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def monthly_price(totals: DataFrame) -> DataFrame:
-    """Final form of the running totals: sales and exact mean price per month."""
-    return totals.select(
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
-        F.col("sales").cast("long").alias("sales"),
-        mean_of(F.col("price_total"), F.col("priced")).alias("price_avg"),
+def monthly_price(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and exact mean price per sales month over everything ingested into ``root``.
+
+    Adds up the totals of the micro-batches, a row per month and batch. Late
+    rows count in the month of their sale date whenever they arrive.
+    """
+    totals = read_batches(spark, f"{root}/monthly_totals", TOTALS_SCHEMA).groupBy("year", "month").agg(
+        F.sum("sales").alias("sales"), F.sum("price_total").alias("price_total"), F.sum("priced").alias("priced")
     )
+    return totals.select("year", "month", "sales", mean_of(F.col("price_total"), F.col("priced")).alias("price_avg"))
 
 
 def stream_path(path: str) -> str:
@@ -228,17 +209,3 @@ def run_ingest(spark: SparkSession, deliveries_path: str, lines: DataFrame,
         _make_folder(spark, path)
     start_ingest(deliveries, lines, root).awaitTermination()
     return outputs
-
-
-def run_monthly_price(spark: SparkSession, rows_path: str, root: str) -> str:
-    """Bring the running monthly totals up to date with the ingested rows; their path."""
-    with_batch = T.StructType(
-        list(ROWS_SCHEMA.fields) + [T.StructField(BATCH_COL, T.LongType())]
-    )
-    rows = spark.readStream.schema(with_batch).parquet(rows_path)
-    totals_path = f"{root}/monthly_totals"
-    start_monthly_price(rows, totals_path, f"{root}/_checkpoints/monthly").awaitTermination()
-    if not _exists(spark, totals_path):
-        empty = spark.createDataFrame([], ROWS_SCHEMA)
-        monthly_totals(empty).write.mode("overwrite").parquet(totals_path)
-    return totals_path

@@ -6,6 +6,7 @@ import datetime as dt
 
 import feed_model
 from autoledger import catalog
+from autoledger.operators import publish
 from autoledger.sources.csv_files import feed_tables
 from compare import compare_rows
 
@@ -57,3 +58,19 @@ def test_load_from_files(spark, tmp_path):
     assert rows.count() == 2
     persons = sorted(r["person"] for r in rows.collect())
     assert persons == ["", "Lee, Jo"]
+
+
+def test_files_are_told_apart_by_folder_and_empty_ones_are_listed(spark, tmp_path):
+    # Made-up deliveries of two dealers that use the same file name, and one of no bytes.
+    for dealer in ("d 1", "d2"):
+        (tmp_path / "in" / dealer).mkdir(parents=True)
+        _write(tmp_path / "in" / dealer, "sales.csv", [HEADER, f"1,Kite A1,6.1,99.99,2020-01-03,{dealer},555.1,10,Japan"])
+    (tmp_path / "in" / "d2" / "none.csv").touch()
+    source, target = str(tmp_path / "in" / "*" / "*.csv"), str(tmp_path / "out")
+    assert {r["person"] for r in catalog.load_csv_files(spark, source, target).collect()} == {"d 1", "d2"}
+    checks = publish.read_current(spark, target, "feed_checks").collect()
+    assert {r["file_name"]: r["status"] for r in checks} == {
+        "d%201/sales.csv": "loaded", "d2/sales.csv": "loaded", "d2/none.csv": "empty"}
+    # A load of nothing but rejected files leaves the sales as they were.
+    assert catalog.load_csv_files(spark, str(tmp_path / "in" / "d2" / "none.csv"), target).count() == 0
+    assert publish.read_current(spark, target, "raw_sales").count() == 2

@@ -37,3 +37,9 @@ def test_failed_rebuild_keeps_previous_tables(spark, small_dir, tmp_path):
     rerun = publish.read_current(spark, target, "sales")
     previous = spark.read.parquet(sales_path)
     assert rerun.exceptAll(previous).count() == 0 and previous.exceptAll(rerun).count() == 0
+
+
+def test_rebuild_from_nothing_publishes_nothing(spark, small_dir, tmp_path):
+    with pytest.raises(Exception, match="is empty"):
+        jobs.rebuild_warehouse(spark, read_raw_sales(spark, small_dir).limit(0), str(tmp_path / "w"))
+    assert publish.current_paths(spark, str(tmp_path / "w")) == {}

@@ -36,6 +36,9 @@ def test_restart_loads_each_delivery_once(spark, odd_dir, tmp_path):
     assert compare_rows(rows, feed_model.loaded(files.to_pylist(), all_lines)) == []
     assert rows.select("file_id", "line_no").distinct().count() == rows.count()
 
-    totals = ingest.run_monthly_price(spark, rows_path, root)
-    monthly = ingest.monthly_price(spark.read.parquet(totals))
-    assert compare_rows(monthly, feed_model.monthly(files.to_pylist(), all_lines)) == []
+    want = feed_model.monthly(files.to_pylist(), all_lines)
+    assert compare_rows(ingest.monthly_price(spark, root), want) == []
+    # A batch stopped between its writes and its commit is written again.
+    first_batch = spark.read.parquet(str(arrivals / "part-0.parquet"))
+    ingest.write_batch(first_batch, 0, lines, root)
+    assert compare_rows(ingest.monthly_price(spark, root), want) == []
