@@ -7,9 +7,9 @@ Samples are grouped into bands, texts that agree on a band are candidates, and
 candidates are verified by their exact weighted similarity. Linked texts form
 classes. Exact copies are one text throughout.
 
-Inside a band value, texts are compared with a few leading ones. If that does
-not join them all into one class, ever more leaders are compared with the
-texts of other classes, until every such value is one class or fully compared.
+Inside a band value, all texts are first compared with a leading one, which
+joins most copies into one class. Then every text outside the largest class of
+a band value is compared with the texts of other classes there.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autoledger.llm import arrays
@@ -33,10 +33,8 @@ BANDS, BAND_ROWS = 12, 4
 SAMPLES = BANDS * BAND_ROWS
 #: Candidates sharing under this part of their samples are not verified: at a true 0.8 that is over three standard deviations.
 SHARED_FROM = 0.6
-#: The same after the first round, when most links are known and pairs just below 0.8 are many.
-SHARED_LATER = 0.75
-#: Leaders compared first within a band value, and how many times more in each further round.
-LEADERS = 8
+#: The same once texts were compared with the leading ones. Pairs just below 0.8 are many then, so this stays nearer to it: at a true 0.8, two and a half standard deviations.
+SHARED_LATER = 0.65
 
 PAIRS_PER_TASK = 2_000
 
@@ -200,40 +198,51 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     alike = written(banded.join(shared, "band"))
     # From here on only texts that share a band value with another one are read.
-    wanted = alike.select("node").distinct()
-    members = written(alike.join(wanted.join(nodes.select("node", "samples"), "node"), "node"))
-    candidates = written(texts.join(wanted.withColumnRenamed("node", "id"), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
     # The text that others were copied from agrees with most of them, so it leads wherever it occurs.
-    ranks = written(members.groupBy("node").agg(F.sum("size").alias("rank")))
-    order = Window.partitionBy("band").orderBy(F.desc("rank"), "node")
-    links = done = spark.createDataFrame([], "a long, b long")
-    compared, leaders = 0, LEADERS
-    while True:
-        labels = written(component_labels(links))
-        labelled = members.join(labels.withColumnRenamed("id", "node"), "node", "left").select("band", "node", "samples", F.coalesce("label", "node").alias("label"))
-        if compared:
-            open_bands = members.where(F.col("size") > compared).select("band").distinct()
-            mixed_bands = labelled.join(open_bands, "band").groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-            labelled = written(labelled.join(mixed_bands.select("band"), "band", "left_semi"))
-            if labelled.isEmpty():
-                break
-        leading = labelled.join(ranks, "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders)
-        leading = leading.where(F.col("place") > compared).select(
-            "band", F.col("node").alias("leader"), F.col("label").alias("leader_label"), F.col("samples").alias("leader_samples"))
-        close = F.size(F.array_intersect("leader_samples", "samples")) >= (SHARED_LATER if compared else SHARED_FROM) * SAMPLES
-        pairs = (leading.join(labelled.withColumnRenamed("band", "_band"), (F.col("band") == F.col("_band")) & (F.col("leader_label") != F.col("label")) & close)
-                 .select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct())
-        # A pair can meet again in another band, where its texts lead at other places.
-        pairs = written(pairs.join(done, ["a", "b"], "left_anti"))
-        done = done.unionByName(pairs)
-        links = labels.select(F.col("id").alias("a"), F.col("label").alias("b")).unionByName(verified(pairs, candidates, levels))
-        compared, leaders = leaders, leaders * LEADERS
+    ranks = alike.groupBy("node").agg(F.sum("size").alias("rank"))
+    sketches = written(nodes.join(ranks, "node"))
+    members = written(alike.join(sketches, "node"))
+    candidates = written(texts.join(sketches.select(F.col("node").alias("id")), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
+
+    leaders = members.groupBy("band").agg(F.max(F.struct("rank", "node"))["node"].alias("leader"))
+    leaders = written(leaders.join(sketches.select(F.col("node").alias("leader"), F.col("samples").alias("leader_samples")), "leader"))
+    led = written(leaders.join(members, "band").where((F.col("leader") != F.col("node")) & close("leader_samples", "samples", SHARED_FROM))
+                  .select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct())
+    labels = written(component_labels(verified(led, candidates, levels)))
+
+    rest = written(across_classes(members, labels).join(led, ["a", "b"], "left_anti"))
+    links = labels.select(F.col("id").alias("a"), F.col("label").alias("b")).unionByName(verified(rest, candidates, levels))
+    labels = written(component_labels(links))
     classed = nodes.join(labels, nodes["node"] == labels["id"], "left").select("copy", F.coalesce("label", "node").alias("class_id"))
     known = sketched.select("id", "copy").join(classed, "copy").groupBy("id").agg(F.min("class_id").alias("class_id"))
     return documents.select(F.col(key)).join(known, F.col(key).eqNullSafe(F.col("id")), "left").select(
         key, F.coalesce("class_id", F.col(key).cast("long")).alias("class_id"))
 
 
+def close(left: str, right: str, part: float) -> Column:
+    """Whether two texts share at least this part of their samples."""
+    return F.size(F.array_intersect(left, right)) >= part * SAMPLES
+
+
+def across_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Candidates ``(a, b)`` that share a band value but no class yet.
+
+    Texts outside the largest class of a band value are compared with all
+    others there, so a large group that is one class already costs nothing.
+    A pair is taken from the first band value it shares only.
+    """
+    labelled = written(members.join(labels.withColumnRenamed("id", "node"), "node", "left").select(
+        "band", "node", "bands", "samples", F.coalesce("label", "node").alias("label")))
+    sizes = labelled.groupBy("band", "label").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("band").agg(F.max(F.struct("size", "label"))["label"].alias("main"), F.count("*").alias("classes"))
+    mixed = written(labelled.join(mixed.where("classes > 1").select("band", "main"), "band"))
+    left, right = mixed.where("label <> main").alias("l"), mixed.alias("r")
+    wanted = F.expr("""l.label <> r.label and (r.label = r.main or l.node < r.node)
+                       and array_intersect(l.bands, r.bands)[0] = l.band""")
+    return left.join(right, (F.col("l.band") == F.col("r.band")) & wanted & close("l.samples", "r.samples", SHARED_LATER)).select(
+        F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
+
+
 def verified(pairs: DataFrame, texts: DataFrame, levels) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar enough."""
     # A pair is small but costly to verify, so pairs are dealt out by number, not by size.
