@@ -2,9 +2,10 @@
 
 Iterative proportional fitting rakes the corpus's tokens, summed by source,
 language and topic, until each of the three has its target shares. A document
-is then sampled with the probability its cell needs for that. Without given
-targets, large groups are damped: a group's target is its share to the power
-``DAMPING``, scaled to sum to one.
+then stands in the mix as often as its cell needs for that: those of common
+cells at most once, those of rare cells several times if their tokens would not
+suffice. Without given targets, large groups are damped: a group's target is
+its share to the power ``DAMPING``, scaled to sum to one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from autoledger.operators.staging import written
 from autoledger.sources.tables import read_table
 
 DAMPING = 0.7
-#: Share of all tokens that the sample should hold.
+#: Tokens of the mix, repeats included, as a share of all tokens.
 KEPT_SHARE = 0.8
 #: Raking ends when no share is off its target by more than this part of it, or after so many sweeps.
 TOLERANCE, SWEEPS = 0.01, 10
@@ -67,49 +68,53 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return cells.drop(*[f"_{d}" for d in targets])
 
 
-def probabilities(cells: DataFrame, kept_share: float) -> DataFrame:
-    """``cells`` with the ``probability`` to sample their documents, in proportion to weight over tokens.
+def rates(cells: DataFrame, kept_share: float) -> DataFrame:
+    """``cells`` with the ``rate`` at which the mix holds their documents, in proportion to weight over tokens.
 
-    None exceeds one: what cells that are kept whole cannot give, the others
-    make up, so that the sample is expected to hold ``kept_share`` of all tokens.
+    The mix is expected to hold ``kept_share`` as many tokens as the cells.
+    Rates above one are not cut, as the mix would miss its targets then.
     """
-    need = F.col("weight") / F.col("tokens")
-    wanted, scale = kept_share * (cells.agg(F.sum("tokens")).first()[0] or 0.0), 0.0
-    while True:
-        full = need * scale >= 1
-        sums = cells.agg(F.sum(F.when(full, F.col("tokens")).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(F.col("weight")))).first()
-        new = (wanted - (sums[0] or 0.0)) / sums[1] if sums[1] else scale
-        if new <= scale * (1 + 1e-9):
-            return cells.withColumn("probability", F.least(F.lit(1.0), need * scale))
-        scale = new
+    sums = cells.agg(F.sum("tokens"), F.sum("weight")).first()
+    scale = kept_share * sums[0] / sums[1] if sums[1] else 0.0
+    return cells.withColumn("rate", F.col("weight") / F.col("tokens") * scale)
 
 
 def with_probability(documents: DataFrame, dimensions: dict[str, Column], tokens: Column, key: str = "doc_id",
                      targets: dict[str, DataFrame] | None = None, kept_share: float = KEPT_SHARE) -> DataFrame:
-    """``documents`` with ``probability`` and ``sampled``.
+    """``documents`` with ``rate``, ``copies``, ``probability`` and ``sampled``.
 
     ``dimensions`` names the groupings; a null value is a group of its own.
-    A document is sampled if a hash of its key falls below its probability, so
-    reruns choose the same documents. Columns of these names are replaced.
+    ``copies`` is how often the mix holds a document: its rate, rounded up if a
+    hash of its key falls below the fraction and down otherwise, so reruns
+    choose the same documents. ``probability`` is the chance of at least one
+    copy, ``sampled`` whether there is one. Columns of these names are replaced.
     """
     named = {f"_{name}": F.coalesce(value.cast("string"), F.lit("")) for name, value in dimensions.items()}
     cells = documents.select(*[v.alias(k) for k, v in named.items()], tokens.alias("tokens"))
     cells = written(cells.groupBy(*named).agg(F.sum("tokens").alias("tokens")))
     targets = {f"_{name}": t.withColumnRenamed(name, f"_{name}") for name, t in (targets or {}).items()}
     targets = {name: targets[name] if name in targets else damped_targets(cells, name) for name in named}
-    cells = written(probabilities(rake(cells, targets), kept_share).select(*named, F.col("probability").alias("_probability")))
+    cells = written(rates(rake(cells, targets), kept_share).select(*named, F.col("rate").alias("_rate")))
     draw = F.pmod(F.xxhash64(F.lit(11), F.col(key)), F.lit(1 << 40)) / float(1 << 40)
     return (documents.withColumns(named).join(cells, [*named], "left")
-            .withColumn("probability", F.coalesce("_probability", F.lit(0.0)))
-            .withColumn("sampled", draw < F.col("probability")).drop(*named, "_probability"))
+            .withColumn("rate", F.coalesce("_rate", F.lit(0.0)))
+            .withColumn("copies", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
+            .withColumn("probability", F.least(F.lit(1.0), F.col("rate")))
+            .withColumn("sampled", F.col("copies") > 0).drop(*named, "_rate"))
 
 
 def mixed(documents: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
-    """Documents with their sampling probability, raked by source, language and topic."""
+    """Documents with how often the mix holds them, raked by source, language and topic."""
     dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(F.col("text"))}
     return with_probability(documents, dimensions, words(F.col("text")), kept_share=kept_share)
 
 
+def sample(documents: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
+    """The mix itself: each document as many times as the mix holds it."""
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy")
+    return mixed(documents, kept_share).select(*documents.columns, copies).drop("_copy")
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling probability and choice for every document."""
-    return mixed(read_table(spark, data_dir, "documents")).select("doc_id", "source", "lang", "probability", "sampled")
+    """Sampling probability, choice and number of copies for every document."""
+    return mixed(read_table(spark, data_dir, "documents")).select("doc_id", "source", "lang", "probability", "sampled", "copies")

@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics get their target weights."""
-    return mixing.mixed(docs).where("sampled").select(*docs.columns)
+    """Sample documents so that sources, languages and topics get their target weights; rare ones can repeat."""
+    return mixing.sample(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

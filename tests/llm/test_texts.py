@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from autoledger.llm import byte_pairs, chat, language, licences, mixing, near_duplicates, page_text, quality_model, quality_rules
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -165,6 +166,16 @@ def test_raking_meets_all_targets(spark):
         assert all(abs(sums[r[0]] - r["target"]) < 0.01 for r in target.collect())
 
 
+def test_the_sample_has_the_target_shares_of_rare_groups_too(spark):
+    rows = [(i, "one two three four", "xx", "rare" if i % 50 == 0 else "common", None) for i in range(10_000)]
+    sample = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCUMENT), "")
+    assert sample.columns == ["doc_id", "text", "lang", "source", "score"]
+    found = {r["source"]: r["count"] for r in sample.groupBy("source").count().collect()}
+    target = 0.02**mixing.DAMPING / (0.02**mixing.DAMPING + 0.98**mixing.DAMPING)
+    assert abs(found["rare"] / sum(found.values()) / target - 1) < 0.05
+    assert abs(sum(found.values()) / len(rows) / mixing.KEPT_SHARE - 1) < 0.05
+
+
 def test_mixing_scores_every_row(odd_texts):
     rows = mixing.mixed(odd_texts).collect()
     assert len(rows) == 7 and all(0 < r["probability"] <= 1 for r in rows)
