@@ -5,8 +5,8 @@ block of text outside any article. Tokens that occur equally often on every
 page of a site share an occurrence vector and form a class. The class of
 tokens found exactly once on each page is the site's template; elements of
 other classes nest inside it. What varies between template elements are the
-slots. The slot with the site's running text is extracted, without the parts
-that are named as menus, adverts, comments and the like.
+slots. The slot that holds all of the site's main text is extracted, without the
+parts that are named as menus, adverts, comments and the like.
 
 Vectors are compared by sums of page hashes, so no task gathers a site's pages.
 """
@@ -49,6 +49,8 @@ BESIDE = re.compile(r"(?<![\w-])(?:has|with|no|without)-[\w-]+")
 OTHER_ARTICLES = re.compile(r"(?<![\w-])(?:comment|reply|related|promo|advert|sponsored|teaser)(?![a-z])")
 #: Elements that mark the main text; a header inside one belongs to it.
 MAIN = frozenset(["article", "main"])
+#: A site's main text is what it marks so, with the headlines, if that is at least this part of its text; otherwise it is all text.
+MARKED_FROM = 0.9
 #: Pages a site needs before text outside an article can count as template.
 LEAST_PAGES = 8
 #: Templates of up to this many sites are broadcast; more are joined by shuffling.
@@ -139,12 +141,18 @@ def site(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1)), F.lit(""))
 
 
+COUNTS = ("pages", "times", "low", "high", "characters", "marked", "headlines")
+
+
 def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per site and token: pages, occurrences, the two page sums that stand for the vector, and characters inside."""
+    """Per site and token: pages, occurrences, the two page sums that stand for the vector, and characters inside.
+
+    Of the characters, those in articles and those in headlines outside them are counted apart too.
+    """
     for batch in batches:
-        totals: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0] * 5)
+        totals: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0] * 7)
         for host, page_hash, page in zip(*(batch[c].to_pylist() for c in ("site", "page", "html")), strict=True):
-            seen: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+            seen: dict[str, list[int]] = defaultdict(lambda: [0] * 4)
             seen[""][0] = 1
             for place, text in walk(page or ""):
                 if place and place.aside:
@@ -154,39 +162,47 @@ def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     continue
                 if not (place and place.main):
                     seen[text_token(text)][0] += 1
+                marked = bool(place and place.main)
+                headline = bool(place and place.tag == "h1" and not marked)
                 chain = place.chain if place else ""
-                while chain:
-                    seen[chain][1] += len(text)
+                while True:
+                    inside = seen[chain]
+                    inside[1] += len(text)
+                    inside[2] += len(text) * marked
+                    inside[3] += len(text) * headline
+                    if not chain:
+                        break
                     chain = chain.rpartition("/")[0]
-            for token, (times, characters) in seen.items():
+            for token, (times, *characters) in seen.items():
                 total = totals[host, token]
-                for i, value in enumerate((1, times, times * (page_hash & 0x7FFFFFFF), times * (page_hash >> 32 & 0x7FFFFFFF), characters)):
+                for i, value in enumerate((1, times, times * (page_hash & 0x7FFFFFFF), times * (page_hash >> 32 & 0x7FFFFFFF), *characters)):
                     total[i] += value
         yield pa.RecordBatch.from_pydict(
             {"site": [k[0] for k in totals], "token": [k[1] for k in totals]}
-            | {name: [v[i] for v in totals.values()] for i, name in enumerate(("pages", "times", "low", "high", "characters"))})
+            | {name: [v[i] for v in totals.values()] for i, name in enumerate(COUNTS)})
 
 
 def templates(pages: DataFrame) -> DataFrame:
     """Per site the element that holds its running text, and digests of text that is the same on every page.
 
     ``pages`` has ``site``, ``page`` (a hash) and ``html``. The slot is the
-    innermost template element with at least nine tenths of the site's text.
+    innermost template element with all of the site's main text; a site without
+    such an element has none.
     """
-    counted = pages.mapInArrow(
-        count_tokens, "site string, token string, pages long, times long, low long, high long, characters long")
-    tokens = counted.groupBy("site", "token").agg(*[F.sum(c).alias(c) for c in ("pages", "times", "low", "high", "characters")])
+    counted = pages.mapInArrow(count_tokens, "site string, token string, " + ", ".join(f"{c} long" for c in COUNTS))
+    tokens = counted.groupBy("site", "token").agg(*[F.sum(c).alias(c) for c in COUNTS])
     tokens = tokens.where((F.col("pages") > 1) | ~F.col("token").startswith("=")).checkpoint()
     # The token '' occurs once on every page: its vector is that of the template.
-    whole = tokens.where("token = ''").select("site", F.col("low").alias("_low"), F.col("high").alias("_high"), F.col("pages").alias("_pages"))
+    whole = tokens.where("token = ''").select("site", *[F.col(c).alias(f"_{c}") for c in COUNTS])
     constant = tokens.join(whole, "site").where("low = _low and high = _high and pages = _pages and times = pages and token <> ''")
     is_text = F.col("token").startswith("=")
-    most = constant.where(~is_text).groupBy("site").agg(F.max("characters").alias("_most"))
-    slots = (constant.where(~is_text).join(most, "site").where(F.col("characters") >= 0.9 * F.col("_most"))
+    holds_all = F.when(F.col("_marked") >= MARKED_FROM * F.col("_characters"), F.expr("marked + headlines = _marked + _headlines")).otherwise(
+        F.expr("characters = _characters"))
+    slots = (constant.where(~is_text & holds_all)
              .groupBy("site").agg(F.max_by("token", F.struct(F.length("token"), F.col("token"))).alias("slot")))
     fixed = (constant.where(is_text & (F.col("_pages") >= LEAST_PAGES))
              .groupBy("site").agg(F.collect_list("token").alias("fixed")))
-    return slots.join(fixed, "site", "left")
+    return slots.join(fixed, "site", "full")
 
 
 def with_main_text(pages: DataFrame, url: str = "url", page: str = "html", into: str = "text") -> DataFrame:

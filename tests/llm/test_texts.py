@@ -143,6 +143,19 @@ def test_main_text_leaves_out_the_frame_of_the_page(spark):
     assert (texts[90], texts[91], texts[92]) == ("", "", "plain text < here")
 
 
+def test_main_text_keeps_what_stands_beside_a_long_element(spark):
+    body = "word " * 200 + "%d"
+    layouts = {"div": "<body><h1>Title %d</h1><div><p>" + body + "</p></div><p>Footnote %d</p></body>",
+               "article": "<body><article><h1>Title %d</h1><p>" + body + "</p><p>Footnote %d</p></article><div>Latest %d</div></body>",
+               "outside": "<body><h1>Title %d</h1><article><p>" + body + "</p><p>Footnote %d</p></article></body>",
+               "fragment": "<h1>Title %d</h1><div>" + body + "</div><p>Footnote %d</p>"}
+    rows = [(f"{name} {i}", f"http://{name}{pages}.example/{i}", layout.replace("%d", str(i)))
+            for name, layout in layouts.items() for pages in (1, 12) for i in range(pages * 10, pages * 11)]
+    for r in page_text.with_main_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect():
+        i = r["page_id"].split()[1]
+        assert r["text"] == f"Title {i}\n{body % int(i)}\nFootnote {i}", r["page_id"]
+
+
 # Licences
 
 def test_equivalent_licence_texts_share_a_digest(spark):
