@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -166,6 +167,20 @@ def test_equivalent_licence_texts_share_a_digest(spark):
     assert found == {1: ("MIT", []), 2: (None, []), 3: (None, ["MIT"]), 4: (None, []), 5: (None, [])}
 
 
+def test_whole_licences_are_known_in_any_line_breaks(spark):
+    isc = licences.ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies."
+    isc = f"ISC License\n\nCopyright Somebody\n\n{textwrap.fill(isc, 72)}\n\n{textwrap.fill(licences.ISC_DISCLAIMER, 72)}"
+    assert "\ncopyright notice and" in isc
+    rows = [("ISC", isc)]
+    for name, text in licences.long_licences():
+        for width in (60, 72, 79, 100_000):
+            rows.append((name, "\n\n".join(textwrap.fill(p, width) if "opyright (" not in p else p for p in text.split("\n\n"))))
+    rows = [(i, *row) for i, row in enumerate(rows)]
+    found = licences.scan(spark.createDataFrame(rows, "doc_id long, name string, text string"), licences.known_licences(spark))
+    assert {r["doc_id"]: r["license_id"] for r in found.collect()} == {i: name for i, name, _ in rows}
+    assert {"Apache-2.0", "GPL-3.0-only", "CC-BY-SA-4.0"} <= {name for _, name, _ in rows}
+
+
 # Mixing
 
 def test_raking_meets_all_targets(spark):
