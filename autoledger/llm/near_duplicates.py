@@ -33,8 +33,6 @@ BANDS, BAND_ROWS = 12, 4
 SAMPLES = BANDS * BAND_ROWS
 #: Candidates sharing under this part of their samples are not verified: at a true 0.8 that is over three standard deviations.
 SHARED_FROM = 0.6
-#: The same once texts were compared with the leading ones. Pairs just below 0.8 are many then, so this stays nearer to it: at a true 0.8, two and a half standard deviations.
-SHARED_LATER = 0.65
 
 PAIRS_PER_TASK = 2_000
 
@@ -239,7 +237,7 @@ def across_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
     left, right = mixed.where("label <> main").alias("l"), mixed.alias("r")
     wanted = F.expr("""l.label <> r.label and (r.label = r.main or l.node < r.node)
                        and array_intersect(l.bands, r.bands)[0] = l.band""")
-    return left.join(right, (F.col("l.band") == F.col("r.band")) & wanted & close("l.samples", "r.samples", SHARED_LATER)).select(
+    return left.join(right, (F.col("l.band") == F.col("r.band")) & wanted & close("l.samples", "r.samples", SHARED_FROM)).select(
         F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 import os
 import random
 import re
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from autoledger.llm import byte_pairs, chat, language, licences, mixing, near_duplicates, page_text, quality_model, quality_rules
+from autoledger.session import shared_dir
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOCUMENT = "doc_id long, text string, lang string, source string, score string"
@@ -157,6 +159,18 @@ def test_main_text_keeps_what_stands_beside_a_long_element(spark):
         assert r["text"] == f"Title {i}\n{body % int(i)}\nFootnote {i}", r["page_id"]
 
 
+# Near duplicates
+
+def test_candidates_of_other_classes_are_verified_from_the_same_share_of_samples(spark):
+    shared_dir(spark)
+    size = near_duplicates.SAMPLES
+    alike = math.ceil(0.6 * size)
+    rows = [(7, 1, [7], list(range(size))), (7, 2, [7], [i if i < alike else -i for i in range(size)])]
+    members = spark.createDataFrame(rows, "band long, node long, bands array<long>, samples array<int>")
+    labels = spark.createDataFrame([], "id long, label long")
+    assert [tuple(r) for r in near_duplicates.across_classes(members, labels).collect()] == [(1, 2)]
+
+
 # Licences
 
 def test_equivalent_licence_texts_share_a_digest(spark):
