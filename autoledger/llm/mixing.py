@@ -23,10 +23,13 @@ KEPT_SHARE = 0.8
 TOLERANCE, SWEEPS = 0.01, 10
 
 
+#: A word, or a part of a long one; in scripts written without blanks, a letter.
+WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]]{1,16}"
+
+
 def words(text: Column) -> Column:
-    """Blank-separated words, as a cheap stand-in for tokens; at least one, so that every text has weight."""
-    text = F.coalesce(text, F.lit(""))
-    return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("double")
+    """Words, as a cheap stand-in for tokens; at least one, so that every text has weight."""
+    return F.greatest(F.lit(1), F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD))).cast("double")
 
 
 def topic(text: Column) -> Column:

@@ -197,6 +197,12 @@ def test_whole_licences_are_known_in_any_line_breaks(spark):
 
 # Mixing
 
+def test_texts_weigh_by_their_words_however_these_are_parted(spark):
+    rows = [("one two three", 3.0), ("one\ntwo\n\nthree", 3.0), ("one\ttwo,  three.", 3.0), ("漢字仮名", 4.0), ("a" * 160, 10.0), ("", 1.0), (None, 1.0)]
+    found = spark.createDataFrame(rows, "text string, words double").select(mixing.words(F.col("text")), "words").collect()
+    assert all(got == want for got, want in found)
+
+
 def test_raking_meets_all_targets(spark):
     rng = random.Random(7)
     cells = spark.createDataFrame([(s, t, rng.uniform(1, 100)) for s in "abc" for t in "xy"], "source string, topic string, tokens double")
