@@ -6,11 +6,10 @@ fingerprint of any phrase is a difference of two prefix sums. Tasks count
 fingerprints before they shuffle them, each with a pointer to one occurrence.
 A second, independent fingerprint tells phrases apart that share the first.
 
-Lengths are counted one after the other: a phrase can only be frequent if the
-phrases without its first and without its last word are. Those are looked up in
-a bitmap of fixed size, which lets some rare phrases through but holds back no
-frequent one. Frequent phrases alone are read from their texts, and each must
-give its fingerprints again.
+Short phrases are counted before longer ones: a phrase can only be frequent if
+all phrases inside it are. Those are looked up in a bitmap of fixed size, which
+lets some rare phrases through but holds back no frequent one. Frequent phrases
+alone are read from their texts, and each must give its fingerprints again.
 """
 
 from __future__ import annotations
@@ -51,7 +50,8 @@ def tables(seed: int) -> tuple[np.ndarray, np.uint64, np.uint64]:
     """A random value for each byte and place in a word, the base of the polynomials over words, and its inverse."""
     rng = np.random.default_rng(seed)
     base = int(rng.integers(1 << 60)) * 8 + 3
-    return rng.integers(1 << 63, size=256 * 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1), np.uint64(base), np.uint64(pow(base, -1, 1 << 64))
+    values = rng.integers(1 << 63, size=(256, 64), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return (values * (KINDS == WORD)[:, None].astype(np.uint64)).ravel(), np.uint64(base), np.uint64(pow(base, -1, 1 << 64))
 
 
 HASHES = [tables(21), tables(22)]
@@ -65,20 +65,22 @@ class Words:
     """The words of some texts laid end to end, ready to give the fingerprint of any phrase."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        data = arrays.ASCII_LOWER[data]
         kind, first = KINDS[data], np.zeros(len(data), bool)
         first[offsets[:-1][offsets[:-1] < len(data)]] = True
         word = kind == WORD
-        starts = word & (first | ~np.concatenate([[False], word[:-1]])[: len(word)])
+        starts = word.copy()
+        starts[1:] &= first[1:] | ~word[:-1]
         self.starts = np.flatnonzero(starts)
         self.piece = np.cumsum(first | (kind == BREAK))[self.starts]
         self.owner = np.searchsorted(offsets, self.starts, "right") - 1
-        at, number = np.flatnonzero(word), np.cumsum(starts)[word] - 1
-        place = at - self.starts[number]
-        places = (data[at].astype(np.int64) << 6) | (place & 63)
+        begin = self.starts[0] if len(self.starts) else len(data)
+        place = np.arange(begin, len(data)) - np.repeat(self.starts, np.diff(self.starts, append=len(data)))
+        # What stands between words counts as zero. Places repeat after 64 bytes, with another factor.
+        places, blocks = (arrays.ASCII_LOWER[data[begin:]].astype(np.int64) << 6) + (place & 63), place >> 6 & 0xFFFF
         self.prefixes = []
         for table, base, inverse in HASHES:
-            sums = np.add.reduceat(table[places] * arrays.POWERS[place >> 6 & 0xFFFF], np.flatnonzero(starts[word])) if len(at) else np.zeros(0, np.uint64)
+            values = table[places] * arrays.POWERS[blocks] if blocks.any() else table[places]
+            sums = np.add.reduceat(values, self.starts - begin) if len(self.starts) else np.zeros(0, np.uint64)
             prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(arrays.mixed(sums) * powers(base, len(sums))[:-1])])
             self.prefixes.append((prefix, powers(inverse, len(sums))))
 
@@ -108,10 +110,10 @@ def summed(entries: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def phrase_counts(texts: DataFrame, sizes: Sequence[int], frequent: np.ndarray | None, fingerprint_bits: int) -> DataFrame:
+def phrase_counts(texts: DataFrame, sizes: Sequence[int], frequent: np.ndarray | None, known_size: int, fingerprint_bits: int) -> DataFrame:
     """Occurrences of the phrases of these sizes; the phrase of no words occurs once per word.
 
-    With ``frequent``, only phrases are counted whose parts without the first and without the last word are in that bitmap.
+    With ``frequent``, only phrases are counted whose parts of ``known_size`` words are all in that bitmap.
     """
     known = texts.sparkSession.sparkContext.broadcast(frequent)
     mask = np.uint64((1 << fingerprint_bits) - 1 << 64 - fingerprint_bits)
@@ -129,10 +131,11 @@ def phrase_counts(texts: DataFrame, sizes: Sequence[int], frequent: np.ndarray |
                 else:
                     first = np.arange(max(0, len(words) - size + 1))
                     first = first[words.piece[first] == words.piece[first + size - 1]]
-                    if known.value is not None:
-                        shorter = slots(words.fingerprints(np.arange(len(words) - size + 2), size - 1, language[: len(words) - size + 2])[0] & mask) if len(first) else first
-                        held = known.value[shorter >> 3] >> (shorter & 7).astype(np.uint8) & 1
-                        first = first[(held[first] & held[first + 1]).astype(bool)] if len(first) else first
+                    if known.value is not None and len(first):
+                        parts = np.arange(len(words) - known_size + 1)
+                        part = slots(words.fingerprints(parts, known_size, language[parts])[0] & mask)
+                        held = (known.value[part >> 3] >> (part & 7).astype(np.uint8) & 1).astype(bool)
+                        first = first[np.logical_and.reduce([held[first + i] for i in range(size - known_size + 1)])]
                     count = np.ones(len(first), np.int64)
                 one, two = words.fingerprints(first, size, language[first])
                 yield np.stack([np.full(len(first), size), (one & mask).view(np.int64), two.view(np.int64), count, doc[first], place[first]])
@@ -181,10 +184,11 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, often: int =
     shared_dir(documents.sparkSession)
     language = F.coalesce(F.col(lang).cast("string"), F.lit(UNDETERMINED))
     texts = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(-1 << 63)).alias("doc"), language.alias("lang"), F.xxhash64(language).alias("language"), F.col(text).alias("text"))
-    levels = [written(phrase_counts(texts, (0, 1), None, fingerprint_bits).where((F.col("count") >= often) | (F.col("size") == 0)))]
-    for size in range(2, longest + 1):
-        known = bitmap(levels[-1].where(F.col("size") == size - 1))
-        levels.append(written(phrase_counts(texts, (size,), known, fingerprint_bits).where(F.col("count") >= often)))
+    levels = [written(phrase_counts(texts, (0, 1), None, 0, fingerprint_bits).where((F.col("count") >= often) | (F.col("size") == 0)))]
+    # Few long phrases have frequent parts of three words only, so they are counted in one go.
+    for sizes in [s for s in ((2,), (3,), tuple(range(4, longest + 1))) if s and s[0] <= longest]:
+        known = bitmap(levels[-1].where(F.col("size") == sizes[0] - 1))
+        levels.append(written(phrase_counts(texts, sizes, known, sizes[0] - 1, fingerprint_bits).where(F.col("count") >= often)))
     found = reduce(DataFrame.unionByName, levels).withColumnRenamed("doc", "in_doc")
 
     # The text from the pointer on starts with the phrase. A pointer may also meet another text with the same key.
