@@ -13,10 +13,12 @@ class say so. Each distinct piece is merged once and then found in a cache.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import itertools
 import os
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -27,8 +29,10 @@ from pyspark.sql import functions as F
 from autoledger.llm import arrays
 from autoledger.sources.tables import read_table
 
-#: Pieces kept with their ids per worker process; when full, the cache starts anew.
-CACHED_PIECES = 600_000
+#: Memory for merged pieces and their ids per worker process; when full, the cache starts anew.
+CACHED_BYTES = 48_000_000
+#: What a cached piece takes besides its own bytes and ids.
+PIECE_OVERHEAD = 170
 #: Pieces longer than this many bytes are merged with a priority queue.
 SHORT_PIECE = 64
 
@@ -195,13 +199,18 @@ class Pieces(dict):
         self.vocabulary = vocabulary
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
         self.new_ids, self.new_ends = [], []
+        self.characters = 0
 
     def __missing__(self, piece: bytes) -> int:
         self.new_ids += self.vocabulary.merge(piece)
         self.new_ends.append(len(self.new_ids))
+        self.characters += len(piece)
         number = self[piece] = len(self) + 1
         return number
 
+    def full(self) -> bool:
+        return self.characters + 4 * len(self.ids) + PIECE_OVERHEAD * len(self) > CACHED_BYTES
+
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
         """``ids`` and ``ends``, with what was merged since the last call."""
         if self.new_ends:
@@ -218,11 +227,10 @@ def vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary({base64.b64decode(token): int(i) for token, i in lines})
 
 
-def encode(texts: pa.Array, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts end to end, and where each text's ids end."""
-    ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-    for _, data, offsets in arrays.text_chunks(texts):
-        if len(words.pieces) > CACHED_PIECES:
+def encoded_chunks(texts: pa.Array, words: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(first text, bytes, offsets, ids, cuts)`` of runs of whole texts: text ``i`` has the ids from ``cuts[i]`` to ``cuts[i + 1]``."""
+    for at, data, offsets in arrays.text_chunks(texts):
+        if words.pieces.full():
             words.forget()
         starts, found, raw = piece_starts(data, offsets) if len(data) else np.zeros(0, np.int64), words.pieces, data.tobytes()
         edges = [*starts.tolist(), len(raw)]
@@ -230,9 +238,15 @@ def encode(texts: pa.Array, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
         known, known_ends = found.tables()
         lengths = known_ends[pieces] - known_ends[pieces - 1]
         ends = np.cumsum(lengths)
-        ids.append(known[np.repeat(known_ends[pieces] - ends, lengths) + np.arange(lengths.sum())])
-        sizes.append(np.diff(np.concatenate([[0], ends])[np.searchsorted(starts, offsets)]))
-    return np.concatenate(ids), np.cumsum(np.concatenate(sizes))
+        ids = known[np.repeat(known_ends[pieces] - ends, lengths) + np.arange(lengths.sum())]
+        yield at, data, offsets, ids, np.concatenate([[0], ends])[np.searchsorted(starts, offsets)]
+
+
+def encode(texts: pa.Array, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts end to end, and where each text's ids end."""
+    chunks = [(ids, np.diff(cuts)) for _, _, _, ids, cuts in encoded_chunks(texts, words)] or [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
+    ids, sizes = map(np.concatenate, zip(*chunks, strict=True))
+    return ids, np.cumsum(sizes)
 
 
 def decode(ids: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -296,16 +310,49 @@ def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None =
 
 
 def token_digests(spark: SparkSession, documents: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """``documents`` with ``n_tokens`` and the digests of ids and decoded bytes."""
-    ranks = read_rank_file(rank_file or default_rank_file())
-    encoded = with_token_ids(documents, ranks).withColumn("_ids", F.col("tokens.ids"))
-    return (
-        encoded.withColumn("_decoded", decoded_bytes(spark, ranks, F.col("_ids")))
-        .withColumn("n_tokens", F.size("_ids").cast("long"))
-        .withColumn("ids_sha256", F.sha2(F.array_join(F.col("_ids").cast("array<string>"), " ").cast("binary"), 256))
-        .withColumn("decoded_sha256", F.sha2("_decoded", 256))
-        .drop("tokens", "_ids", "_decoded")
-    )
+    """``documents`` with ``n_tokens`` and the digests of ids and decoded bytes.
+
+    A worker encodes, decodes and digests some texts at a time, so only digests leave it.
+    """
+    shared = spark.sparkContext.broadcast(read_rank_file(rank_file or default_rank_file()))
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digested(texts: pa.Array) -> pa.Array:
+        words, counts, of_ids, of_bytes = vocabulary(shared.value), [], [], []
+        for _, _, _, ids, cuts in encoded_chunks(texts, words):
+            data, ends = decode(ids, words)
+            decoded, edges, numbers = data.tobytes(), np.concatenate([[0], ends])[cuts].tolist(), ids.tolist()
+            counts += np.diff(cuts).tolist()
+            of_ids += [hashlib.sha256(" ".join(map(str, numbers[a:b])).encode()).hexdigest() for a, b in itertools.pairwise(cuts.tolist())]
+            of_bytes += [hashlib.sha256(decoded[a:b]).hexdigest() for a, b in itertools.pairwise(edges)]
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())],
+                                          ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    return documents.withColumn("_digests", digested(F.col("text"))).withColumns({c: F.col("_digests")[c] for c in names}).drop("_digests")
+
+
+def checked_ids(df: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
+    """``df`` with ``ids``, ``n_tokens`` and whether the ids decode to the text (``decodes``) in place of the text.
+
+    Rows come back some at a time, so the ids of a large batch are never held at once. Columns with one of the new names are replaced.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(rank_file)
+    kept = [c for c in df.columns if c not in (text, "ids", "n_tokens", "decodes")]
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary(shared.value)
+        for batch in batches:
+            for at, data, offsets, ids, cuts in encoded_chunks(batch[text], words):
+                decoded, ends = decode(ids, words)
+                edges = np.concatenate([[0], ends])[cuts].tolist()
+                raw, back, count = data.tobytes(), decoded.tobytes(), len(cuts) - 1
+                right = [raw[a:b] == back[c:d] for (a, b), (c, d) in zip(itertools.pairwise(offsets.tolist()), itertools.pairwise(edges), strict=True)]
+                new = [pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ids)), pa.array(np.diff(cuts).astype(np.int32)), pa.array(right, pa.bool_())]
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(at, count) for c in kept), *new], [*kept, "ids", "n_tokens", "decodes"])
+
+    schema = df.select(*kept).schema.add("ids", "array<int>").add("n_tokens", "int").add("decodes", "boolean")
+    return df.select(*kept, text).mapInArrow(encoded, schema)
 
 
 def default_rank_file() -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 import math
 import os
 import random
@@ -58,6 +59,31 @@ def test_token_ids_decode_to_the_text(spark, ranks, odd_texts):
     assert all((r["tokens"]["ends"] or [0])[-1] == len((r["text"] or "").encode()) for r in back)
 
 
+def test_digests_and_checked_ids_match_tiktoken(spark, ranks, odd_texts):
+    words = byte_pairs.vocabulary(ranks)
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=words.ranks, special_tokens={})
+    ids = {t: library.encode_ordinary(t or "") for t in {r["text"] for r in odd_texts.collect()}}
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    rows = byte_pairs.token_digests(spark, odd_texts).collect()
+    assert len(rows) == 7
+    assert all((r["n_tokens"], r["ids_sha256"], r["decoded_sha256"]) ==
+               (len(ids[r["text"]]), digest(" ".join(map(str, ids[r["text"]])).encode()), digest((r["text"] or "").encode())) for r in rows)
+    checked = byte_pairs.checked_ids(odd_texts.withColumnRenamed("score", "ids"), ranks)
+    assert checked.columns == ["doc_id", "lang", "source", "ids", "n_tokens", "decodes"]
+    assert sorted(r["ids"] for r in checked.collect()) == sorted(ids[r["text"]] for r in rows)
+    assert checked.where("not decodes or n_tokens <> size(ids)").isEmpty()
+    assert byte_pairs.checked_ids(odd_texts.where("false"), ranks).isEmpty() and byte_pairs.token_digests(spark, odd_texts.where("false")).isEmpty()
+
+
+def test_a_full_cache_starts_anew_and_changes_no_ids(ranks, monkeypatch):
+    words, rng = byte_pairs.vocabulary(ranks), random.Random(9)
+    texts = pa.array([prose(rng, ["ka", "lo", "mi", "schung"], 40_000) for _ in range(8)])
+    before = byte_pairs.encode(texts, words)
+    monkeypatch.setattr(byte_pairs, "CACHED_BYTES", 10_000)
+    after = byte_pairs.encode(texts, words)
+    assert all((a == b).all() for a, b in zip(before, after, strict=True))
+
+
 # Learned models
 
 def test_languages_are_told_apart_and_texts_without_letters_are_undetermined(spark, odd_texts):
