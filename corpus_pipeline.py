@@ -40,10 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with a check that they decode to it."""
     ranks = byte_pairs.read_rank_file(byte_pairs.default_rank_file())
-    encoded = byte_pairs.with_token_ids(docs, ranks).withColumn("ids", F.col("tokens.ids"))
-    decoded = byte_pairs.decoded_bytes(spark, ranks, F.col("ids"))
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                          (decoded == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"))
+    return byte_pairs.checked_ids(docs.select("doc_id", "lang", "source", "text"), ranks)
 
 
 STAGES = [
