@@ -34,7 +34,7 @@ ABSORBED_FROM = 100
 #: The bitmap of frequent phrases has two to this power bits.
 FILTER_BITS = 26
 #: Counts a task holds before it puts equal ones together.
-HELD = 1_500_000
+HELD = 1_000_000
 
 UNDETERMINED = "und"
 #: Inside a piece, words are separated by spaces and tabs only.
@@ -43,7 +43,9 @@ BLANK, WORD, BREAK = 0, 1, 2
 KINDS = np.array([BREAK if i in BREAKS else BLANK if i in BLANKS else WORD for i in range(256)], np.uint8)
 PHRASE = r"^[^\x20\x09.,;:!?\x0A-\x0D]+(?:[\x20\x09]+[^\x20\x09.,;:!?\x0A-\x0D]+){%d}"
 
-ENTRY = "size int, fingerprint long, second long, count long, doc long, place long"
+ENTRY = "fingerprint long, second int, count long, doc long, place int"
+#: The last bits of the second fingerprint hold the number of words.
+SIZES = 15
 
 
 def tables(seed: int) -> tuple[np.ndarray, np.uint64, np.uint64]:
@@ -89,8 +91,9 @@ class Words:
 
     def fingerprints(self, first: np.ndarray, size: int | np.ndarray, language: np.ndarray) -> list[np.ndarray]:
         """Both fingerprints of the phrases of ``size`` words from word ``first`` on, in a language given by a number."""
-        return [arrays.mixed((prefix[first + size] - prefix[first]) * inverse[first] + language * (2 * np.uint64(i) + arrays.STEP) + np.uint64(size))
-                for i, (prefix, inverse) in enumerate(self.prefixes)]
+        one, two = (arrays.mixed((prefix[first + size] - prefix[first]) * inverse[first] + language * (2 * np.uint64(i) + arrays.STEP) + np.uint64(size))
+                    for i, (prefix, inverse) in enumerate(self.prefixes))
+        return [one, (two.astype(np.uint32) & np.uint32(~SIZES & 0xFFFFFFFF) | np.asarray(size).astype(np.uint32)).view(np.int32)]
 
 
 def slots(fingerprints: np.ndarray) -> np.ndarray:
@@ -100,13 +103,13 @@ def slots(fingerprints: np.ndarray) -> np.ndarray:
 def summed(entries: list[np.ndarray]) -> np.ndarray:
     """Entries with equal fingerprints put together; the first one's pointer stays."""
     entries = np.concatenate(entries, axis=1)
-    order = np.argsort(entries[1], kind="stable")
+    order = np.argsort(entries[0], kind="stable")
     entries = entries[:, order]
-    new = np.concatenate([[True], (entries[:3, 1:] != entries[:3, :-1]).any(axis=0)])[: entries.shape[1]]
+    new = np.concatenate([[True], (entries[:2, 1:] != entries[:2, :-1]).any(axis=0)])[: entries.shape[1]]
     starts = np.flatnonzero(new)
     out = entries[:, starts]
     if len(starts):
-        out[3] = np.add.reduceat(entries[3], starts)
+        out[2] = np.add.reduceat(entries[2], starts)
     return out
 
 
@@ -138,15 +141,14 @@ def phrase_counts(texts: DataFrame, sizes: Sequence[int], frequent: np.ndarray |
                         first = first[np.logical_and.reduce([held[first + i] for i in range(size - known_size + 1)])]
                     count = np.ones(len(first), np.int64)
                 one, two = words.fingerprints(first, size, language[first])
-                yield np.stack([np.full(len(first), size), (one & mask).view(np.int64), two.view(np.int64), count, doc[first], place[first]])
+                yield np.stack([(one & mask).view(np.int64), two, count, doc[first], place[first]])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [part.split()[0] for part in ENTRY.split(", ")]
-
         def batch(held: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(held[0].astype(np.int32)), *map(pa.array, held[1:])], names)
+            columns = [c.astype(np.int32) if i in (1, 4) else c for i, c in enumerate(held)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["fingerprint", "second", "count", "doc", "place"])
 
-        held, size = [np.zeros((6, 0), np.int64)], 0
+        held, size = [np.zeros((5, 0), np.int64)], 0
         for texts in batches:
             for some in entries(texts):
                 held.append(some)
@@ -156,11 +158,11 @@ def phrase_counts(texts: DataFrame, sizes: Sequence[int], frequent: np.ndarray |
                     size = held[0].shape[1]
                     if size > HELD / 2:
                         yield batch(held[0])
-                        held, size = [np.zeros((6, 0), np.int64)], 0
+                        held, size = [np.zeros((5, 0), np.int64)], 0
         yield batch(summed(held))
 
-    return texts.select("doc", "language", "text").mapInArrow(count, ENTRY).groupBy("size", "fingerprint", "second").agg(
-        F.sum("count").alias("count"), F.min("doc").alias("doc"), F.min_by("place", "doc").alias("place"))
+    return texts.select("doc", "language", "text").mapInArrow(count, ENTRY).groupBy("fingerprint", "second").agg(
+        F.sum("count").alias("count"), F.min("doc").alias("doc"), F.min_by("place", "doc").alias("place")).withColumn("size", F.col("second").bitwiseAND(SIZES))
 
 
 def bitmap(phrases: DataFrame) -> np.ndarray:
@@ -181,6 +183,8 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, often: int =
     language. Letters A to Z count as a to z. A null language is ``und``, a null
     text is empty. Keys only point to texts; they may repeat or be null.
     """
+    if longest > SIZES:
+        raise ValueError(f"phrases can have up to {SIZES} words")
     shared_dir(documents.sparkSession)
     language = F.coalesce(F.col(lang).cast("string"), F.lit(UNDETERMINED))
     texts = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(-1 << 63)).alias("doc"), language.alias("lang"), F.xxhash64(language).alias("language"), F.col(text).alias("text"))
@@ -192,7 +196,7 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, often: int =
     found = reduce(DataFrame.unionByName, levels).withColumnRenamed("doc", "in_doc")
 
     # The text from the pointer on starts with the phrase. A pointer may also meet another text with the same key.
-    rest = F.expr("cast(substring(cast(text as binary), cast(place as int) + 1) as string)")
+    rest = F.expr("cast(substring(cast(text as binary), place + 1) as string)")
     phrase = reduce(lambda other, size: F.when(F.col("size") == size, F.regexp_extract(rest, PHRASE % (size - 1), 0)).otherwise(other), range(1, longest + 1), F.lit(""))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     phrase = F.regexp_replace(F.translate(phrase, upper, lower), r"[\x20\x09]+", " ")
@@ -208,7 +212,7 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, often: int =
             first, count = np.searchsorted(words.owner, np.arange(len(offsets) - 1)), size.to_numpy()[to]
             right = np.bincount(words.owner, minlength=len(count)) == count
             one, two = words.fingerprints(first, np.where(right, count, 0), languages.to_numpy()[to].view(np.uint64))
-            out.append(right & ((one & mask).view(np.int64) == fingerprint.to_numpy()[to]) & (two.view(np.int64) == second.to_numpy()[to]))
+            out.append(right & ((one & mask).view(np.int64) == fingerprint.to_numpy()[to]) & (two == second.to_numpy()[to]))
         return pa.array(np.concatenate(out))
 
     return written(read.where(verified("phrase", "language", "size", "fingerprint", "second")).select("lang", "phrase", "size", "count").distinct())
