@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from autoledger.llm import arrays
 from autoledger.sources.tables import read_table
@@ -351,7 +352,7 @@ def checked_ids(df: DataFrame, rank_file: bytes, text: str = "text") -> DataFram
                 new = [pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ids)), pa.array(np.diff(cuts).astype(np.int32)), pa.array(right, pa.bool_())]
                 yield pa.RecordBatch.from_arrays([*(batch[c].slice(at, count) for c in kept), *new], [*kept, "ids", "n_tokens", "decodes"])
 
-    schema = df.select(*kept).schema.add("ids", "array<int>").add("n_tokens", "int").add("decodes", "boolean")
+    schema = StructType([*df.select(*kept).schema, StructField("ids", ArrayType(IntegerType())), StructField("n_tokens", IntegerType()), StructField("decodes", BooleanType())])
     return df.select(*kept, text).mapInArrow(encoded, schema)
 
 
