@@ -23,11 +23,12 @@ from autoledger.functions import phone_digits
 from autoledger.operators import audit, deletes, publish
 from autoledger.operators.components import connected_components
 from autoledger.operators.keys import dense_ids
+from autoledger.operators.staging import written
 from autoledger.plans import jobs, normalize, profile, reports
 from autoledger.schema import Warehouse
 from autoledger.session import shared_dir
 from autoledger.sources import feed
-from autoledger.sources.csv_files import feed_tables
+from autoledger.sources.csv_files import feed_tables, unpack
 from autoledger.sources.tables import SHOP_PREFIX, read_raw_sales, read_table, read_warehouse
 from autoledger.streaming import ingest
 
@@ -389,6 +390,30 @@ def raw_us_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # CSV files on storage.
 
+def _unpacked(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The delivered files of ``csv_files``, written as files to ``folder`` and read from there."""
+    return unpack(read_table(spark, data_dir, "csv_files"), f"{folder}/delivered")
+
+
+def csv_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load delivered CSV files, the last valid version of each, to a new raw sales table; the rows committed."""
+    target = _run_folder(spark, "file_load")
+    return jobs.load_files(spark, *_unpacked(spark, data_dir, target), target)
+
+
+def csv_resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that each re-sent CSV file adds to and removes from the version before it."""
+    files, lines = _unpacked(spark, data_dir, _run_folder(spark, "resends"))
+    parsed = written(feed.parsed_records(lines))
+    return feed.version_changes(written(feed.file_versions(files, parsed)), parsed)
+
+
+def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load delivered CSV files, rebuild and publish the warehouse, and answer the six reports from it."""
+    target = _run_folder(spark, "files_to_reports")
+    return reports.all_reports(jobs.load_and_rebuild(spark, *_unpacked(spark, data_dir, target), target))
+
+
 def load_csv_files(spark: SparkSession, csv_path: str, target: str) -> DataFrame:
     """Check and load every CSV file under ``csv_path`` into the raw sales table at ``target``."""
     files, lines = feed_tables(spark, csv_path)

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from autoledger.schema import CONSUMPTION, CSV_COLUMNS, MONEY, PERCENT
 
-# One field after its leading comma: unquoted characters, quoted segments
-# (a doubled quote is two adjacent segments) or an unclosed quote running to
-# the end of the line. Possessive quantifiers keep the match linear.
-_FIELD = ',((?:[^,"]|"[^"]*+"|"[^"]*+$)*+)'
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# One field after its leading comma: unquoted characters and quoted segments
+# (a doubled quote is two adjacent segments), which may hold line breaks.
+# Possessive quantifiers keep the match linear.
+_FIELD = ',((?:[^,"]|"[^"]*+")*+)'
+_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Typed fields: (CSV name, typed column name, Spark type, pattern, failure reason).
 TYPED_FIELDS = (
@@ -52,6 +52,11 @@ def split_record(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
+def quote_left_open(text: Column) -> Column:
+    """Whether a double quote in the text is not closed."""
+    return (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
+
+
 def field_value(raw: Column) -> Column:
     """A raw field's value: quotes removed and doubled quotes made single; unquoted NULL is null."""
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
@@ -69,7 +74,8 @@ def _typed(value: Column, dtype, pattern: str) -> tuple[Column, Column]:
 def parse_records(df: DataFrame, line_col: str = "line", out_col: str = "rec") -> DataFrame:
     """``df`` with a struct column ``out_col``: field count, typed columns, first failure.
 
-    ``reason`` in the struct is NULL when the record can be typed. The work
+    ``reason`` in the struct is NULL when the record can be typed. An unclosed
+    quote leaves the number of fields open, so it counts as a wrong one. The work
     is three projections (split, unquote, type): each field is split once
     and unquoted once per line, since Catalyst does not merge a projection
     whose costly outputs the next one reads several times.
@@ -78,7 +84,7 @@ def parse_records(df: DataFrame, line_col: str = "line", out_col: str = "rec") -
     split = df.select(*keep, split_record(F.col(line_col)).alias("_fields"))
     values = split.select(
         *keep,
-        F.size("_fields").alias("_count"),
+        F.when(~quote_left_open(F.col(line_col)), F.size("_fields")).otherwise(0).alias("_count"),
         *[field_value(F.get(F.col("_fields"), F.lit(i))).alias(f"_v_{name}")
           for i, name in enumerate(CSV_COLUMNS)],
     )

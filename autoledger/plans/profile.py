@@ -153,12 +153,11 @@ def brand_country_conflicts(raw: DataFrame) -> DataFrame:
 def raw_fact_reconciliation(raw: DataFrame) -> DataFrame:
     """Every raw row accounted for: built sales, dropped for no color, dropped for no person.
 
-    A row whose descriptor is NULL has no parsed color, neither '' nor a
-    name, so it is in neither dropped class and counts with the rest; the
-    warehouse build itself refuses such rows.
+    A row whose descriptor is NULL has no color either; the warehouse build
+    itself refuses such rows.
     """
     color = color_of("auto")
-    no_color = color == ""
+    no_color = color.isNull() | (color == "")
     no_person = (color != "") & F.col("person").isNull()
     counted = raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),

@@ -12,6 +12,8 @@ Means are exact decimal ``sum / count`` rounded once (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -412,3 +414,19 @@ def top_models_by_brand(wh: Warehouse, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(
         "brand_name", "rank", "model_name", "sales", "revenue"
     )
+
+
+def all_reports(wh: Warehouse) -> DataFrame:
+    """The six reports in one table: ``report, name, year, month, value, value_min, cars``; columns a report lacks are NULL."""
+    parts = {
+        "missing_consumption": (report_missing_consumption(wh), {"value": "nulls_percentage_gasoline_consumption"}),
+        "brand_year_price": (report_brand_year_price(wh), {"name": "brand_name", "year": "year", "value": "price_avg"}),
+        "monthly_price": (report_monthly_price(wh), {"year": "year", "month": "month", "value": "price_avg"}),
+        "customer_cars": (report_customer_cars(wh), {"name": "person", "cars": "cars"}),
+        "country_price_range": (report_country_price_range(wh), {"name": "brand_origin", "value": "price_max", "value_min": "price_min"}),
+        "us_customers": (report_us_customers(wh), {"value": "persons_from_usa_count"}),
+    }
+    types = {"name": "string", "year": "int", "month": "int", "value": "decimal(20,2)", "value_min": "decimal(9,2)", "cars": "string"}
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(report).alias("report"), *[(F.col(columns[c]) if c in columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+        for report, (df, columns) in parts.items()])

@@ -94,6 +94,49 @@ def file_checks(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def parsed_records(lines: DataFrame) -> DataFrame:
+    """Records after the header as typed columns, with ``reason`` for those that cannot be typed."""
+    return data_lines(lines).select("file_id", "line_no", "rec.reason", *[F.col(f"rec.{c}").alias(c) for c in RAW_COLUMNS])
+
+
+def file_versions(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """One row per file with its record counts and status, the last valid file of a name being the one that counts.
+
+    A file is ``empty`` without records after the header, ``rejected`` if one
+    cannot be typed, ``replaced`` if a valid file of its name came later, by
+    arrival and then by id, and else ``loaded``.
+    """
+    counts = parsed.groupBy("file_id").agg(F.count(F.lit(1)).alias("data_lines"), F.count("reason").alias("bad_lines"))
+    none = F.lit(0).cast("long")
+    counted = files.join(counts, "file_id", "left").select(
+        "file_id", "file_name", "received_at", F.coalesce("data_lines", none).alias("data_lines"), F.coalesce("bad_lines", none).alias("bad_lines"))
+    own = intrinsic_status(F.col("data_lines"), F.col("bad_lines"), F.lit(None).cast("long"))
+    later = Window.partitionBy("file_name").orderBy("received_at", "file_id").rowsBetween(1, Window.unboundedFollowing)
+    followed = F.coalesce(F.max(own.isNull()).over(later), F.lit(False))
+    return counted.withColumn("status", F.coalesce(own, F.when(followed, F.lit("replaced")).otherwise(F.lit("loaded"))))
+
+
+def version_changes(versions: DataFrame, parsed: DataFrame) -> DataFrame:
+    """What each valid file adds to and removes from the valid file of its name before it.
+
+    Records are compared as bags of typed values. Every record counts once for
+    its own file and once against the next version, so equal ones cancel out
+    in one grouping, whatever their order, and no record is paired with another.
+    """
+    valid = versions.where(F.col("status").isin("loaded", "replaced"))
+    by_name = Window.partitionBy("file_name").orderBy("received_at", "file_id")
+    chain = valid.select("file_id", F.col("file_name").alias("path"), F.lag("file_id").over(by_name).alias("previous_file_id"),
+                         F.lead("file_id").over(by_name).alias("next_file_id"))
+    uses = chain.select("file_id", F.explode(F.array(
+        F.struct(F.when(F.col("previous_file_id").isNotNull(), F.col("file_id")).alias("version"), F.lit(1).alias("sign")),
+        F.struct(F.col("next_file_id").alias("version"), F.lit(-1).alias("sign")))).alias("use")).select("file_id", "use.*").where("version is not null")
+    net = parsed.join(uses, "file_id").groupBy("version", *RAW_COLUMNS).agg(F.sum("sign").alias("net"))
+    changes = net.groupBy(F.col("version").alias("file_id")).agg(
+        F.sum(F.greatest("net", F.lit(0))).alias("records_added"), F.sum(F.greatest(-F.col("net"), F.lit(0))).alias("records_removed"))
+    return chain.where("previous_file_id is not null").join(changes, "file_id").select(
+        "file_id", "path", "previous_file_id", "records_added", "records_removed", (F.col("records_added") + F.col("records_removed") > 0).alias("changed"))
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

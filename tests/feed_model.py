@@ -78,7 +78,7 @@ TYPED = (
 def parse(line: str) -> tuple[str | None, dict]:
     """(first failure reason or None, typed values by CSV field name)."""
     raw = split_fields(line)
-    if len(raw) != len(FIELDS):
+    if len(raw) != len(FIELDS) or line.count('"') % 2:
         return "field_count", {}
     values = {name: value_of(r) for name, r in zip(FIELDS, raw)}
     reason = None
@@ -93,6 +93,40 @@ def parse(line: str) -> tuple[str | None, dict]:
     return reason, values
 
 
+def records(content: str) -> list[tuple[int, str]]:
+    """(line on which it starts, text) of every record; line ends inside double quotes end none."""
+    out, cur, quoted, line, start = [], [], False, 1, 1
+    for ch in content:
+        if ch == "\n" and not quoted:
+            out.append((start, "".join(cur).removesuffix("\r")))
+            cur, start = [], line + 1
+        else:
+            quoted ^= ch == '"'
+            cur.append(ch)
+        line += ch == "\n"
+    return out + [(start, "".join(cur))] if cur else out
+
+
+def versions(files: list[dict]) -> dict[str, list[tuple[int, list[tuple]]]]:
+    """Per path, the valid files in order of arrival, each with its typed records."""
+    out = defaultdict(list)
+    for f in sorted(files, key=lambda f: (f["received_at"], f["file_id"])):
+        parsed = [(no, *parse(text)) for no, text in records(f["content"])[1:]]
+        if parsed and not any(reason for _, reason, _ in parsed):
+            out[f["path"]].append((f["file_id"], [(no, *(v[n] for n in FIELDS)) for no, _, v in parsed]))
+    return out
+
+
+def version_changes(files: list[dict]) -> list[tuple]:
+    out = []
+    for path, chain in versions(files).items():
+        for (before_id, before), (file_id, now) in zip(chain, chain[1:]):
+            old, new = Counter(r[1:] for r in before), Counter(r[1:] for r in now)
+            added, removed = (new - old).total(), (old - new).total()
+            out.append((file_id, path, before_id, added, removed, added + removed > 0))
+    return out
+
+
 def quarantine(lines: list[dict]) -> list[tuple]:
     out = []
     for r in lines:

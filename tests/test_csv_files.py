@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import feed_model
+import pytest
 from autoledger import catalog
 from autoledger.operators import publish
-from autoledger.sources.csv_files import feed_tables
+from autoledger.plans import jobs, reports
+from autoledger.sources import feed
+from autoledger.sources.csv_files import feed_tables, unpack
 from compare import compare_rows
 
 HEADER = "id,auto,gasoline_consumption,price,date,person_name,phone,discount,brand_origin"
@@ -74,3 +78,81 @@ def test_files_are_told_apart_by_folder_and_empty_ones_are_listed(spark, tmp_pat
     # A load of nothing but rejected files leaves the sales as they were.
     assert catalog.load_csv_files(spark, str(tmp_path / "in" / "d2" / "none.csv"), target).count() == 0
     assert publish.read_current(spark, target, "raw_sales").count() == 2
+
+
+def _archive(spark, rows):
+    return spark.createDataFrame([(i, p, dt.datetime(2024, 1, 1 + day), c) for i, p, day, c in rows], "file_id long, path string, received_at timestamp, content string")
+
+
+def _row(number, person, price="99.99", discount="10"):
+    return f"{number},Kite A1,6.1,{price},2020-01-03,{person},555.1,{discount},Japan"
+
+
+def test_records_span_lines_and_splits(spark, tmp_path):
+    # Made-up persons with line breaks, commas and doubled quotes inside quotes, in a file of many splits.
+    rng = random.Random(3)
+    pieces = ["Ann", "\n", "\r\n", ",", '""', " ", "é"]
+    body = [_row(i, '"' + "".join(rng.choices(pieces, k=rng.randint(1, 9))) + '"') for i in range(1, 1_500)]
+    whole = "\r\n".join([HEADER, *body])
+    broken = "\n".join([HEADER, *body[:200], _row(5, '"never closed'), *body[200:400]])
+    archive = _archive(spark, [(1, "a.csv", 0, whole), (2, "b.csv", 0, broken), (3, "c.csv", 0, whole[:9_000])])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        _, lines = unpack(archive, str(tmp_path / "in"))
+        got = {(r["file_id"], r["line_no"]): r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {no: line for (i, no), line in got.items() if i == 1} == dict(feed_model.records(whole))
+    # Of a record whose quote never closes, only the first line is there.
+    *closed, (no, text) = feed_model.records(broken)
+    assert {no: line for (i, no), line in got.items() if i == 2} == dict(closed) | {no: text.split("\n")[0]}
+
+
+def test_delivered_files_load_as_the_plain_rules_say(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        files = [r.asDict() for r in spark.read.parquet(f"{folder}/csv_files.parquet").collect()]
+        loaded = [(chain[-1][0], *row) for chain in feed_model.versions(files).values() for row in chain[-1][1]]
+        assert compare_rows(catalog.csv_file_load(spark, folder), loaded) == []
+        assert compare_rows(catalog.csv_resend_changes(spark, folder), feed_model.version_changes(files)) == []
+
+
+def test_a_corrected_file_replaces_its_earlier_version_and_a_bad_one_does_not(spark, tmp_path):
+    # Made-up deliveries: a correction, then a broken re-send of the same path; a header only; no text at all.
+    first = "\n".join([HEADER, _row(1, "Ann"), _row(2, "Bo"), _row(2, "Bo")])
+    corrected = "\r\n".join([HEADER, _row(2, '"Bo"', "9.999e1", "10.00"), _row(1, "Ann", "50"), ""])
+    archive = _archive(spark, [(1, "a.csv", 0, first), (2, "a.csv", 1, corrected), (3, "a.csv", 2, first + "\n\n"), (4, "b.csv", 0, HEADER), (5, "c.csv", 0, "")])
+    target = str(tmp_path / "out")
+    files, lines = unpack(archive, str(tmp_path / "in"))
+    for _ in range(2):
+        assert sorted((r["file_id"], r["line_no"], str(r["price"])) for r in jobs.load_files(spark, files, lines, target).collect()) == [(2, 2, "99.99"), (2, 3, "50.00")]
+        assert publish.read_current(spark, target, "raw_sales").count() == 2
+    status = {r["file_id"]: r["status"] for r in publish.read_current(spark, target, "file_status").collect()}
+    assert status == {1: "replaced", 2: "loaded", 3: "rejected", 4: "empty", 5: "empty"}
+    parsed = feed.parsed_records(lines)
+    assert [tuple(r) for r in feed.version_changes(feed.file_versions(files, parsed), parsed).collect()] == [(2, "a.csv", 1, 1, 2, True)]
+    # A load without any valid file leaves the sales as they were, and the whole flow refuses it.
+    nothing = unpack(archive.where("file_id > 3"), str(tmp_path / "none"))
+    assert jobs.load_files(spark, *nothing, target).isEmpty()
+    with pytest.raises(ValueError, match="no delivered file"):
+        jobs.load_and_rebuild(spark, *nothing, target)
+    assert publish.read_current(spark, target, "raw_sales").count() == 2
+
+
+def test_files_lead_to_reports_and_a_failed_run_changes_nothing(spark, tmp_path):
+    # Made-up sales of two brands, then a delivery in which one brand has two countries.
+    other = "3,\"Orbis Van, red\",NULL,80,2022-05-01,Cy,+1 555,NULL,Italy"
+    good = "\n".join([HEADER, _row(1, "Ann").replace("Kite A1", '"Kite A1, blue"'), other, other.replace("2022", "2021")])
+    target = str(tmp_path / "out")
+    warehouse = jobs.load_and_rebuild(spark, *unpack(_archive(spark, [(1, "a.csv", 0, good)]), str(tmp_path / "in")), target)
+    found = {(r["report"], r["name"], r["year"], r["month"], str(r["value"]), str(r["value_min"]), r["cars"]) for r in reports.all_reports(warehouse).collect()}
+    assert found == {
+        ("missing_consumption", None, None, None, "50.00", "None", None), ("brand_year_price", "Kite", 2020, None, "99.99", "None", None),
+        ("brand_year_price", "Orbis", 2021, None, "80.00", "None", None), ("brand_year_price", "Orbis", 2022, None, "80.00", "None", None),
+        ("monthly_price", None, 2022, 5, "80.00", "None", None), ("customer_cars", "Ann", None, None, "None", "None", "Kite A1"),
+        ("customer_cars", "Cy", None, None, "None", "None", "Orbis Van, Orbis Van"), ("country_price_range", "Japan", None, None, "111.10", "111.10", None),
+        ("country_price_range", "Italy", None, None, "80.00", "80.00", None), ("us_customers", None, None, None, "1.00", "None", None)}
+    before = publish.current_paths(spark, target)
+    clash = unpack(_archive(spark, [(2, "b.csv", 0, good + "\n" + other.replace("Italy", "Spain"))]), str(tmp_path / "clash"))
+    with pytest.raises(Exception, match="two countries"):
+        jobs.load_and_rebuild(spark, *clash, target)
+    assert publish.current_paths(spark, target) == before
