@@ -24,7 +24,7 @@ from autoledger.operators import audit, deletes, publish
 from autoledger.operators.components import connected_components
 from autoledger.operators.keys import dense_ids
 from autoledger.operators.staging import written
-from autoledger.plans import jobs, normalize, profile, reports
+from autoledger.plans import append, jobs, normalize, profile, repair, reports
 from autoledger.schema import Warehouse
 from autoledger.session import shared_dir
 from autoledger.sources import feed
@@ -414,6 +414,27 @@ def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.all_reports(jobs.load_and_rebuild(spark, *_unpacked(spark, data_dir, target), target))
 
 
+def warehouse_append_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the sales of delivered CSV files to the stored warehouse, reusing its dimension rows; the sales added."""
+    target = _run_folder(spark, "append")
+    rows = jobs.load_files(spark, *_unpacked(spark, data_dir, target), f"{target}/feed")
+    return append.append_sales(spark, _shop(spark, data_dir), rows, f"{target}/warehouse")
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a copy of the stored warehouse that passes every rule; every id that was removed or changed."""
+    return repair.repair_warehouse(spark, _shop(spark, data_dir), _run_folder(spark, "repair"), _shop_label)
+
+
+def warehouse_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the requested catalogue brands that no car depends on, with their models; what is left of both tables."""
+    tables = [read_table(spark, data_dir, f"catalog_{name}") for name in ("brands", "models", "cars", "deletes")]
+    left = jobs.delete_brands(spark, *tables, _run_folder(spark, "delete"))
+    brands = left["brands"].select(F.lit("catalog_brands").alias("table_name"), "id", F.lit(None).cast("long").alias("brand_id"), "name",
+                                   F.lit(None).cast("decimal(5,2)").alias("gasoline_consumption"))
+    return brands.unionByName(left["models"].select(F.lit("catalog_models").alias("table_name"), "id", "brand_id", "name", "gasoline_consumption"))
+
+
 def load_csv_files(spark: SparkSession, csv_path: str, target: str) -> DataFrame:
     """Check and load every CSV file under ``csv_path`` into the raw sales table at ``target``."""
     files, lines = feed_tables(spark, csv_path)

@@ -23,6 +23,7 @@ Rows dropped for having no color or no person never raise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -37,6 +38,7 @@ from autoledger.functions import (
     model_of,
 )
 from autoledger.operators.keys import dense_ids
+from autoledger.operators.staging import written
 from autoledger.schema import CURATED, MONEY, TABLES, Warehouse
 
 
@@ -89,7 +91,8 @@ def brand_countries(rollup: DataFrame) -> DataFrame:
     )
 
 
-def dim_brands(rollup: DataFrame, countries: DataFrame) -> DataFrame:
+def named_brands(rollup: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each brand of the feed with the id of its one country; raises on a second country or a missing descriptor."""
     checked = brand_countries(rollup).select(
         F.coalesce(
             _fail(F.col("null_autos") > 0, F.lit("a sale has a NULL car descriptor")),
@@ -106,12 +109,17 @@ def dim_brands(rollup: DataFrame, countries: DataFrame) -> DataFrame:
         "country",
         "left",
     )
-    return dense_ids(linked.select("name", "country_id"), ["name"]).select(
+    return linked.select("name", "country_id")
+
+
+def dim_brands(rollup: DataFrame, countries: DataFrame) -> DataFrame:
+    return dense_ids(named_brands(rollup, countries), ["name"]).select(
         *CURATED["brands"].fieldNames()
     )
 
 
-def dim_models(rollup: DataFrame, brands: DataFrame) -> DataFrame:
+def described_models(rollup: DataFrame, brands: DataFrame) -> DataFrame:
+    """Each brand id, model name and consumption of the feed; raises on a consumption that is not positive."""
     triples = (
         rollup.where(F.col("auto").isNotNull())
         .select(
@@ -130,10 +138,14 @@ def dim_models(rollup: DataFrame, brands: DataFrame) -> DataFrame:
     with_brand = triples.join(
         brands.select(F.col("name").alias("brand"), F.col("id").alias("brand_id")), "brand"
     )
-    return dense_ids(
-        with_brand.select("brand_id", "name", "gasoline_consumption"),
-        ["name", "brand_id", "gasoline_consumption"],
-    ).select(*CURATED["models"].fieldNames())
+    return with_brand.select("brand_id", "name", "gasoline_consumption")
+
+
+MODELS_ORDER = ("name", "brand_id", "gasoline_consumption")
+
+
+def dim_models(rollup: DataFrame, brands: DataFrame) -> DataFrame:
+    return dense_ids(described_models(rollup, brands), MODELS_ORDER).select(*CURATED["models"].fieldNames())
 
 
 def car_lookup(
@@ -171,38 +183,35 @@ def dim_cars(lookup: DataFrame) -> DataFrame:
     return dense_ids(pairs, ["model_id", "color_id"]).select(*CURATED["cars"].fieldNames())
 
 
-def dim_customers(raw: DataFrame) -> DataFrame:
-    buyers = (
+def named_buyers(raw: DataFrame) -> DataFrame:
+    """Each buyer name and phone of the feed, as typed."""
+    return (
         raw.where(F.col("person").isNotNull())
         .select(F.col("person").alias("full_name"), "phone")
         .distinct()
     )
-    return dense_ids(buyers, ["full_name", "phone"]).select(
+
+
+def dim_customers(raw: DataFrame) -> DataFrame:
+    return dense_ids(named_buyers(raw), ["full_name", "phone"]).select(
         *CURATED["customers"].fieldNames()
     )
 
 
-def surviving_sales(raw: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Raw rows with a color and a person, resolved to their car's model and color ids."""
-    rows = raw.where(F.col("person").isNotNull() & F.col("auto").isNotNull()).select(
-        "auto", "gasoline_consumption", "price", "order_date", "person", "phone", "discount"
-    )
-    lk = lookup.select(
-        F.col("auto").alias("l_auto"),
-        F.col("gasoline_consumption").alias("l_consumption"),
-        "model_id",
-        "color_id",
-    )
-    return rows.join(
-        lk,
-        (F.col("auto") == F.col("l_auto"))
-        & F.col("gasoline_consumption").eqNullSafe(F.col("l_consumption")),
-    ).drop("l_auto", "l_consumption")
+def descriptor_cars(lookup: DataFrame, cars: DataFrame) -> DataFrame:
+    """(auto, consumption) -> car_id for descriptors that have a color; as small as the lookup."""
+    ids = cars.select(F.col("id").alias("car_id"), "model_id", "color_id")
+    return lookup.join(ids, ["model_id", "color_id"]).select("auto", "gasoline_consumption", "car_id")
 
 
-def _checked_sale_columns() -> list:
-    price = F.col("price")
-    disc = F.col("discount")
+def _checked(id_col: str):
+    """An id of a sale that raises if the sale breaks a rule of the fact.
+
+    The id comes from the other side of a join and every report reads one, so
+    the optimizer can neither drop the checks nor run them on rows that the
+    join drops.
+    """
+    price, disc = F.col("price"), F.col("discount")
     checks = F.coalesce(
         _fail(F.col("order_date").isNull(), F.lit("a sale has no order date")),
         _fail(price.isNull(), F.lit("a sale has no price")),
@@ -211,53 +220,54 @@ def _checked_sale_columns() -> list:
             (disc < 0) | (disc >= 100),
             F.lit("a sale has a discount outside 0 to 100 or of 100"),
         ),
+        # Raises by itself if the list price does not fit.
+        _fail(base_price("price", "discount") <= 0, F.lit("a sale has a list price that is not positive")),
     )
-    return [
-        F.coalesce(checks, F.col("order_date")).alias("order_date"),
-        base_price("price", "discount").alias("base_price"),
-        discount_applied("discount").alias("discount"),
-        price.cast(MONEY).alias("final_price"),
-    ]
+    return F.coalesce(checks.cast("long"), F.col(id_col)).alias(id_col)
 
 
-def priced_sales(raw: DataFrame, lookup: DataFrame, cars: DataFrame,
-                 customers: DataFrame | None) -> DataFrame:
+def priced_sales(raw: DataFrame, described: DataFrame, customers: DataFrame | None,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """The sales fact without its ids: one checked row per surviving raw row.
 
-    With ``customers`` set to None the result has no ``customer_id`` and skips
-    the join on the buyer: every surviving sale names exactly one row of the
-    customers dimension (which holds each distinct name and phone once), so
-    that join neither drops nor repeats a sale.
+    ``described`` gives the car of each descriptor, so the sales are joined
+    once for their car. With ``customers`` set to None the result has no
+    ``customer_id`` and skips the join on the buyer: every surviving sale
+    names exactly one row of the customers dimension (which holds each
+    distinct name and phone once), so that join neither drops nor repeats a
+    sale. ``keep`` names further columns of ``raw`` to carry along.
     """
-    sales = surviving_sales(raw, lookup)
-    with_car = sales.join(
-        cars.select(
-            F.col("id").alias("car_id"),
-            F.col("model_id").alias("c_model_id"),
-            F.col("color_id").alias("c_color_id"),
-        ),
-        (F.col("model_id") == F.col("c_model_id")) & (F.col("color_id") == F.col("c_color_id")),
+    rows = raw.where(F.col("person").isNotNull() & F.col("auto").isNotNull()).select(
+        "auto", "gasoline_consumption", "price", "order_date", "person", "phone", "discount", *keep
     )
-    if customers is None:
-        return with_car.select("car_id", *_checked_sale_columns())
-    cust = customers.select(
-        F.col("id").alias("customer_id"),
-        F.col("full_name").alias("c_name"),
-        F.col("phone").alias("c_phone"),
+    car = described.select(F.col("auto").alias("l_auto"), F.col("gasoline_consumption").alias("l_consumption"), "car_id")
+    sales = rows.join(
+        car,
+        (F.col("auto") == F.col("l_auto"))
+        & F.col("gasoline_consumption").eqNullSafe(F.col("l_consumption")),
     )
-    with_customer = with_car.join(
-        cust,
-        (F.col("person") == F.col("c_name")) & F.col("phone").eqNullSafe(F.col("c_phone")),
+    ids = ["car_id"]
+    if customers is not None:
+        ids.append("customer_id")
+        buyers = customers.select(F.col("id").alias("customer_id"), F.col("full_name").alias("c_name"), F.col("phone").alias("c_phone"))
+        sales = sales.join(buyers, (F.col("person") == F.col("c_name")) & F.col("phone").eqNullSafe(F.col("c_phone")))
+    return sales.select(
+        *keep,
+        *[_checked(c) for c in ids],
+        # Reports that leave out sales without a date must not leave out the check: it reads the car, so it stays above the join.
+        F.coalesce(_fail(F.col("order_date").isNull() & (F.col("car_id") > 0), F.lit("a sale has no order date")), F.col("order_date")).alias("order_date"),
+        base_price("price", "discount").alias("base_price"),
+        discount_applied("discount").alias("discount"),
+        F.col("price").cast(MONEY).alias("final_price"),
     )
-    return with_customer.select("car_id", "customer_id", *_checked_sale_columns())
 
 
-def fact_sales(raw: DataFrame, lookup: DataFrame, cars: DataFrame,
-               customers: DataFrame) -> DataFrame:
+SALES_ORDER = ("order_date", "car_id", "customer_id", "final_price", "discount")
+
+
+def fact_sales(raw: DataFrame, described: DataFrame, customers: DataFrame) -> DataFrame:
     return dense_ids(
-        priced_sales(raw, lookup, cars, customers),
-        ["order_date", "car_id", "customer_id", "final_price", "discount"],
-        salt_ties=True,
+        priced_sales(raw, described, customers), SALES_ORDER, salt_ties=True
     ).select(*CURATED["sales"].fieldNames())
 
 
@@ -299,21 +309,25 @@ class WarehouseBuild:
     def cars(self) -> DataFrame:
         return dim_cars(self.lookup)
 
+    @cached_property
+    def described(self) -> DataFrame:
+        return written(descriptor_cars(self.lookup, self.cars))
+
     @cached_property
     def customers(self) -> DataFrame:
         return dim_customers(self.raw)
 
     @cached_property
     def sales(self) -> DataFrame:
-        return fact_sales(self.raw, self.lookup, self.cars, self.customers)
+        return fact_sales(self.raw, self.described, self.customers)
 
     @cached_property
     def unnumbered_sales(self) -> DataFrame:
-        return priced_sales(self.raw, self.lookup, self.cars, self.customers)
+        return priced_sales(self.raw, self.described, self.customers)
 
     @cached_property
     def buyerless_sales(self) -> DataFrame:
-        return priced_sales(self.raw, self.lookup, self.cars, None)
+        return priced_sales(self.raw, self.described, None)
 
     def warehouse(self) -> Warehouse:
         return Warehouse(**{name: getattr(self, name) for name in TABLES})
