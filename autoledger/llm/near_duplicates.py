@@ -9,7 +9,9 @@ classes. Exact copies are one text throughout.
 
 Inside a band value, all texts are first compared with a leading one, which
 joins most copies into one class. Then every text outside the largest class of
-a band value is compared with the texts of other classes there.
+a band value is compared with the texts of other classes there. Many texts can
+meet there that share a passage but are no copies, so these comparisons use many
+more samples, a byte each, block by block, and only close pairs leave a block.
 """
 
 from __future__ import annotations
@@ -34,6 +36,11 @@ SAMPLES = BANDS * BAND_ROWS
 #: Candidates sharing under this part of their samples are not verified: at a true 0.8 that is over three standard deviations.
 SHARED_FROM = 0.6
 
+#: Samples that tell classes of a band value apart, and the part of them that pairs must share: four standard deviations below 0.8.
+FINE_SAMPLES, FINE_FROM = 384, 0.72
+#: Texts of a band value that are compared in one block, and those that meet all others of it in one step.
+BLOCK, ROWS = 2_000, 40
+
 PAIRS_PER_TASK = 2_000
 
 #: Counters for document frequencies; shingles share them by hash.
@@ -126,15 +133,15 @@ def rarity_levels(texts: DataFrame) -> np.ndarray:
     return np.minimum(np.round(commonness * (LEVELS - 1)), LEVELS - 1).astype(np.uint8)
 
 
-def samples(data: np.ndarray, offsets: np.ndarray, levels: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts that have words, and ``SAMPLES`` samples of each."""
+def samples(data: np.ndarray, offsets: np.ndarray, levels: np.ndarray, table: np.ndarray, count: int = SAMPLES) -> tuple[np.ndarray, np.ndarray]:
+    """The texts that have words, and ``count`` samples of each."""
     owner, elements, level = weighted_set(data, offsets, levels)
     if not len(owner):
-        return np.zeros(0, np.int64), np.zeros((0, SAMPLES), np.uint64)
+        return np.zeros(0, np.int64), np.zeros((0, count), np.uint64)
     starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
     rows, low = level.astype(np.int64) << DRAW_BITS, elements & np.uint64(0xFFFFFFFF)
-    drawn = np.empty((len(starts), SAMPLES), np.uint64)
-    for i, multiplier in enumerate(arrays.mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)):
+    drawn = np.empty((len(starts), count), np.uint64)
+    for i, multiplier in enumerate(arrays.mixed(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)):
         draw = (elements * multiplier >> np.uint64(64 - DRAW_BITS)).astype(np.int64)
         drawn[:, i] = np.minimum.reduceat(table[rows | draw] | low, starts)
     return owner[starts], drawn
@@ -197,18 +204,29 @@ def classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     alike = written(banded.join(shared, "band"))
     # From here on only texts that share a band value with another one are read.
     # The text that others were copied from agrees with most of them, so it leads wherever it occurs.
-    ranks = alike.groupBy("node").agg(F.sum("size").alias("rank"))
-    sketches = written(nodes.join(ranks, "node"))
-    members = written(alike.join(sketches, "node"))
-    candidates = written(texts.join(sketches.select(F.col("node").alias("id")), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
-
-    leaders = members.groupBy("band").agg(F.max(F.struct("rank", "node"))["node"].alias("leader"))
-    leaders = written(leaders.join(sketches.select(F.col("node").alias("leader"), F.col("samples").alias("leader_samples")), "leader"))
-    led = written(leaders.join(members, "band").where((F.col("leader") != F.col("node")) & close("leader_samples", "samples", SHARED_FROM))
+    ranks = written(alike.groupBy("node").agg(F.sum("size").alias("rank")))
+    sketches = written(nodes.join(ranks, "node").select("node", "bands", "samples"))
+    members = written(alike.join(ranks, "node").select("band", "node", "rank"))
+    candidates = written(texts.join(ranks.select(F.col("node").alias("id")), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
+
+    leaders = written(members.groupBy("band").agg(F.max(F.struct("rank", "node"))["node"].alias("leader")))
+    led = written(leaders.join(members, "band").where(F.col("leader") != F.col("node"))
                   .select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct())
+    for side in ("a", "b"):
+        led = led.join(sketches.select(F.col("node").alias(side), F.col("samples").alias(f"samples_{side}")), side)
+    led = written(led.where(close("samples_a", "samples_b", SHARED_FROM)).select("a", "b"))
     labels = written(component_labels(verified(led, candidates, levels)))
 
-    rest = written(across_classes(members, labels).join(led, ["a", "b"], "left_anti"))
+    def fine_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in arrays.text_chunks(batch["text"]):
+                owner, drawn = samples(data, offsets, levels.value, table.value, FINE_SAMPLES)
+                bytes_of = arrays.mixed(drawn).astype(np.uint8)
+                yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(first + owner)), pa.array([b.tobytes() for b in bytes_of], pa.binary())], ["node", "fine"])
+
+    mixed = mixed_bands(members, labels)
+    fine = candidates.join(mixed.select(F.col("node").alias("id")).distinct(), "id", "left_semi").mapInArrow(fine_sketch, "node long, fine binary")
+    rest = written(across_classes(mixed, written(sketches.select("node", "bands").join(fine, "node"))).join(led, ["a", "b"], "left_anti"))
     links = labels.select(F.col("id").alias("a"), F.col("label").alias("b")).unionByName(verified(rest, candidates, levels))
     labels = written(component_labels(links))
     classed = nodes.join(labels, nodes["node"] == labels["id"], "left").select("copy", F.coalesce("label", "node").alias("class_id"))
@@ -222,23 +240,54 @@ def close(left: str, right: str, part: float) -> Column:
     return F.size(F.array_intersect(left, right)) >= part * SAMPLES
 
 
-def across_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
+def mixed_bands(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``band, node, label, main`` of the band values that hold several classes; ``main`` is the label of the largest one there."""
+    labelled = written(members.join(labels.withColumnRenamed("id", "node"), "node", "left").select("band", "node", F.coalesce("label", "node").alias("label")))
+    sizes = labelled.groupBy("band", "label").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("band").agg(F.max(F.struct("size", "label"))["label"].alias("main"), F.count("*").alias("classes"))
+    return written(labelled.join(main.where("classes > 1").select("band", "main"), "band"))
+
+
+def across_classes(mixed: DataFrame, fine: DataFrame) -> DataFrame:
     """Candidates ``(a, b)`` that share a band value but no class yet.
 
     Texts outside the largest class of a band value are compared with all
     others there, so a large group that is one class already costs nothing.
     A pair is taken from the first band value it shares only.
     """
-    labelled = written(members.join(labels.withColumnRenamed("id", "node"), "node", "left").select(
-        "band", "node", "bands", "samples", F.coalesce("label", "node").alias("label")))
-    sizes = labelled.groupBy("band", "label").agg(F.count("*").alias("size"))
-    mixed = sizes.groupBy("band").agg(F.max(F.struct("size", "label"))["label"].alias("main"), F.count("*").alias("classes"))
-    mixed = written(labelled.join(mixed.where("classes > 1").select("band", "main"), "band"))
-    left, right = mixed.where("label <> main").alias("l"), mixed.alias("r")
-    wanted = F.expr("""l.label <> r.label and (r.label = r.main or l.node < r.node)
-                       and array_intersect(l.bands, r.bands)[0] = l.band""")
-    return left.join(right, (F.col("l.band") == F.col("r.band")) & wanted & close("l.samples", "r.samples", SHARED_FROM)).select(
-        F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
+    blocks = written(mixed.groupBy("band").agg(*[F.greatest(F.lit(1), F.ceil(n / BLOCK)).cast("int").alias(name) for name, n in (
+        ("outer_blocks", F.count_if(F.col("label") != F.col("main"))), ("blocks", F.count("*")))]))
+    rows = mixed.join(blocks, "band")
+
+    def dealt(side: DataFrame, outer: bool) -> DataFrame:
+        """Each text in one block of its own side, once for every block of the other side."""
+        own, other = ("outer_blocks", "blocks") if outer else ("blocks", "outer_blocks")
+        names = ("outer_block", "block") if outer else ("block", "outer_block")
+        return side.select("band", "node", "label", "main", F.lit(outer).alias("outer"), F.pmod(F.xxhash64("node"), own).cast("int").alias(names[0]),
+                           F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(names[1]))
+
+    placed = dealt(rows.where("label <> main"), True).unionByName(dealt(rows, False))
+    return placed.join(fine, "node").groupBy("band", "outer_block", "block").applyInArrow(close_pairs, "a long, b long").distinct()
+
+
+def close_pairs(rows: pa.Table) -> pa.Table:
+    """Pairs of an outer text and another one of the block that share enough samples, but neither a class nor an earlier band value."""
+    node, label, outer = (rows[c].to_numpy() for c in ("node", "label", "outer"))
+    band, main = rows["band"][0].as_py(), rows["main"][0].as_py()
+    bands = np.stack(rows["bands"].to_numpy())
+    fine = np.frombuffer(b"".join(rows["fine"].to_pylist()), np.uint8).reshape(len(rows), -1)
+    left, right, found = np.flatnonzero(outer), np.flatnonzero(~outer), [np.zeros((2, 0), np.int64)]
+    for start in range(0, len(left), ROWS):
+        some = left[start : start + ROWS]
+        wanted = (label[some, None] != label[right]) & ((label[right] == main) | (node[some, None] < node[right]))
+        shared = np.count_nonzero(fine[some, None] == fine[right], axis=2)
+        a, b = np.nonzero(wanted & (shared >= FINE_FROM * fine.shape[1]))
+        a, b = some[a], right[b]
+        same = bands[a] == bands[b]
+        first = bands[a, same.argmax(axis=1)] == band if len(a) else np.zeros(0, bool)
+        found.append(np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b])])[:, first])
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": a, "b": b})
 
 
 def verified(pairs: DataFrame, texts: DataFrame, levels) -> DataFrame:
