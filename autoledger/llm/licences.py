@@ -110,10 +110,10 @@ def scan(texts: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "t
     digests = known.where(canonical(F.col("text")) != "").groupBy(digest(F.col("text")).alias("_digest")).agg(F.min("license_id").alias("license_id"))
     if digests.count() <= BROADCAST_KNOWN:
         digests = F.broadcast(digests)
-    # Copyright lines are not counted, so a whole text is limited without them.
+    # Only what a digest is made of counts, so no padding hides a licence.
     longest = known.agg(F.max(F.length("text"))).first()[0] or 0
     units = texts.select(F.col(key).alias("_key"), F.posexplode(F.concat(F.array(F.col(text)), F.split(text, "\n"))).alias("_part", "_unit"))
-    short = F.length(F.regexp_replace("_unit", COPYRIGHT_LINE + r"|\s+", "")) <= 2 * longest
+    short = F.length(F.regexp_replace("_unit", COPYRIGHT_LINE + r"|[^\p{L}\p{N}]+", "")) <= 2 * longest
     found = (
         units.where((F.length("_unit") > 0) & short).select("_key", "_part", digest(F.col("_unit")).alias("_digest"))
         .join(digests, "_digest").groupBy("_key")

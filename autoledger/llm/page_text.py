@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from autoledger.session import shared_dir
 from autoledger.sources.tables import read_table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^'">]|['"])*?)>""", re.DOTALL)
+#: Quotes enclose a value only after an equals sign; a tag that never ends takes the rest of the page.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.DOTALL)
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Elements that do not end a block of text.
@@ -34,6 +35,10 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
 small span strike strong sub sup time tt u var wbr""".split())
 #: Elements without content.
 VOID = frozenset("area base col embed hr input link meta param source track".split())
+#: Elements whose end tag may be left out: those that end where they start, and the elements around which this does not reach beyond.
+ENDS = {"li": ({"li"}, {"ul", "ol", "menu"})}
+ENDS |= dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})) | dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"}))
+ENDS |= {"tr": ({"tr"}, {"table"})} | dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr"}, {"table"}))
 #: Elements whose content is no markup, and is never shown as text.
 RAW = frozenset("script style textarea title xmp".split())
 #: Elements that are never part of a page's main text.
@@ -113,6 +118,14 @@ def walk(page: str) -> Iterator[tuple[Place | None, str | None]]:
         elif name not in VOID:
             if stack and stack[-1].tag == "p":
                 stack.pop()
+            ended, around = ENDS.get(name, ((), ()))
+            if ended:
+                for i in range(len(stack) - 1, -1, -1):
+                    if stack[i].tag in around:
+                        break
+                    if stack[i].tag in ended:
+                        del stack[i:]
+                        break
             stack.append(Place(name, tag[3], stack[-1] if stack else None))
             yield stack[-1], None
     if whole := block():

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import collections
 import hashlib
-import math
 import os
 import random
 import re
 import textwrap
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from autoledger.llm import byte_pairs, chat, language, licences, mixing, near_duplicates, page_text, quality_model, quality_rules
-from autoledger.session import shared_dir
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOCUMENT = "doc_id long, text string, lang string, source string, score string"
@@ -172,6 +171,19 @@ def test_main_text_leaves_out_the_frame_of_the_page(spark):
     assert (texts[90], texts[91], texts[92]) == ("", "", "plain text < here")
 
 
+def test_broken_pages_take_no_longer_and_lose_no_items():
+    started = time.monotonic()
+    items = "".join(f"<li>item {i}" for i in range(3_000))
+    assert page_text.main_text(f'<ul><li class="share">Share{items}</ul><p>End', None, set()).split("\n") == [f"item {i}" for i in range(3_000)] + ["End"]
+    table = "<table><tr><td class='ads'>Ad<td>One<tr><td>Two<table><tr><td>Inner</table>Rest</table>"
+    assert page_text.main_text(table, None, set()) == "One\nTwo\nInner\nRest"
+    cut = "<p>Text</p><b " + " ".join(f'a{i}="x"' for i in range(400))
+    assert page_text.main_text(cut, None, set()) == page_text.main_text(cut + ' c="', None, set()) == "Text"
+    assert page_text.main_text("<p>Text</p>" + "<b " * 60_000, None, set()) == "Text"
+    assert page_text.main_text('<a title=5">Five</a> <a href="x>y">six</a>', None, set()) == "Five six"
+    assert time.monotonic() - started < 4
+
+
 def test_main_text_keeps_what_stands_beside_a_long_element(spark):
     body = "word " * 200 + "%d"
     layouts = {"div": "<body><h1>Title %d</h1><div><p>" + body + "</p></div><p>Footnote %d</p></body>",
@@ -187,24 +199,38 @@ def test_main_text_keeps_what_stands_beside_a_long_element(spark):
 
 # Near duplicates
 
-def test_candidates_of_other_classes_are_verified_from_the_same_share_of_samples(spark):
-    shared_dir(spark)
-    size = near_duplicates.SAMPLES
-    alike = math.ceil(0.6 * size)
-    rows = [(7, 1, [7], list(range(size))), (7, 2, [7], [i if i < alike else -i for i in range(size)])]
-    members = spark.createDataFrame(rows, "band long, node long, bands array<long>, samples array<int>")
-    labels = spark.createDataFrame([], "id long, label long")
-    assert [tuple(r) for r in near_duplicates.across_classes(members, labels).collect()] == [(1, 2)]
+def test_classes_match_all_pairs_of_texts_around_one_passage(spark):
+    rng = random.Random(12)
+    passage, rows = prose(rng, ["ka", "lo", "mi", "ne", "tu"], 160).split(), []
+    for _ in range(260):
+        own = prose(rng, ["sa", "ri", "po", "du"], rng.randint(10, 70))
+        rows.append((len(rows), " ".join(passage) + " " + own))
+        if rng.random() < 0.5:
+            cut = own.split()[: rng.randint(0, 12)]
+            rows.append((len(rows), " ".join(passage[rng.randint(0, 12):]) + " " + own + " " + " ".join(cut)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    levels = near_duplicates.rarity_levels(table.withColumnRenamed("doc_id", "id"))
+    first, second = np.triu_indices(len(rows), 1)
+    texts = pa.array([text for _, text in rows])
+    linked = near_duplicates.similarities(texts.take(pa.array(first)), texts.take(pa.array(second)), levels) >= near_duplicates.SIMILAR_FROM
+    label = list(range(len(rows)))
+    for a, b in sorted(zip(first[linked].tolist(), second[linked].tolist(), strict=True)):
+        low, high = sorted((label[a], label[b]))
+        label = [low if x == high else x for x in label]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(table).collect()}
+    assert 100 < len(set(label)) < len(rows) - 50
+    # Bands miss a pair at exactly the threshold with a chance of about 0.2 %.
+    assert sum(found[i] != label[i] for i in range(len(rows))) <= 2
 
 
 # Licences
 
 def test_equivalent_licence_texts_share_a_digest(spark):
     mit = "MIT LICENCE\n\nCopyright (c) 2020 Somebody\n\n" + licences.MIT_GRANT.replace("COPYRIGHT HOLDERS", "copyright   holders").replace('"', "'")
-    rows = [(1, mit), (2, mit + " And more."), (3, "Some prose.\nReleased under the MIT licence!"), (4, None), (5, "")]
+    rows = [(1, mit), (2, mit + " And more."), (3, "Some prose.\nReleased under the MIT licence!"), (4, None), (5, ""), (6, mit + "\n" + "-=" * 60_000)]
     found = {r["doc_id"]: (r["license_id"], r["notices"]) for r in licences.scan(
         spark.createDataFrame(rows, "doc_id long, text string"), licences.known_licences(spark)).collect()}
-    assert found == {1: ("MIT", []), 2: (None, []), 3: (None, ["MIT"]), 4: (None, []), 5: (None, [])}
+    assert found == {1: ("MIT", []), 2: (None, []), 3: (None, ["MIT"]), 4: (None, []), 5: (None, []), 6: ("MIT", [])}
 
 
 def test_whole_licences_are_known_in_any_line_breaks(spark):
