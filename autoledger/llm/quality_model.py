@@ -4,7 +4,8 @@ Words and symbol runs, their pairs, and a shared mark for a token that repeats
 the one before it are hashed to a fixed number of weights. The weights are
 learned by follow-the-regularised-leader updates (per-weight step sizes with
 L1 and L2 terms, so most weights are exactly zero) on a bounded sample of
-labelled texts. A score is one sparse dot product per text.
+labelled texts. A score is one sparse dot product per text, placed so that it
+is a probability on texts the model has not seen.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ BITS = 18
 TRAINING_TEXTS = 20_000
 #: Texts scoring at least this are predicted to be of good quality.
 GOOD_FROM = 0.3
-EPOCHS, STEP, RATE_FLOOR, L1, L2 = 3, 1.0, 1.0, 0.1, 0.1
+EPOCHS, STEP, RATE_FLOOR, L1, L2 = 3, 3.0, 1.0, 0.1, 0.1
+#: Parts of the labelled texts; each is scored by a model that learned from the others.
+PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -60,25 +63,66 @@ def scores(texts: pa.Array, model: Model) -> np.ndarray:
 
 
 def follow_the_leader(rows: list[np.ndarray], labels: np.ndarray) -> Model:
-    """FTRL-proximal updates over the texts in the given order, ``EPOCHS`` times."""
-    z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
-    bias_z = bias_n = 0.0
+    """FTRL-proximal updates over the texts in the given order, ``EPOCHS`` times.
+
+    Several models learn side by side, one per column: each of the first
+    ``PARTS`` leaves out one part of the texts, the last learns from all. The
+    scores of the texts left out tell how to place those of the last model.
+    """
+    z, n = np.zeros((1 << BITS, PARTS + 1)), np.zeros((1 << BITS, PARTS + 1))
+    bias_z, bias_n = np.zeros(PARTS + 1), np.zeros(PARTS + 1)
+    part = np.arange(len(rows)) % PARTS
+    scales = [1 / np.sqrt(max(len(features), 1)) for features in rows]
 
     def leader(z, n):
         return np.where(np.abs(z) <= L1, 0.0, (np.sign(z) * L1 - z) / ((RATE_FLOOR + np.sqrt(n)) / STEP + L2))
 
+    def intercepts():
+        return -bias_z * STEP / (RATE_FLOOR + np.sqrt(bias_n))
+
     for _ in range(EPOCHS):
-        for features, label in zip(rows, labels, strict=True):
-            value = 1 / np.sqrt(max(len(features), 1))
-            weights = leader(z[features], n[features])
-            bias = -bias_z * STEP / (RATE_FLOOR + np.sqrt(bias_n))
-            error = 1 / (1 + np.exp(-np.clip(weights.sum() * value + bias, -500, 500))) - label
-            squared = (error * value) ** 2
-            z[features] += error * value - (np.sqrt(n[features] + squared) - np.sqrt(n[features])) / STEP * weights
-            n[features] += squared
+        for i, features in enumerate(rows):
+            seen, spread = z[features], n[features]
+            weights, bias = leader(seen, spread), intercepts()
+            error = 1 / (1 + np.exp(-np.clip(weights.sum(axis=0) * scales[i] + bias, -500, 500))) - labels[i]
+            error[part[i]] = 0
+            squared = (error * scales[i]) ** 2
+            z[features] = seen + error * scales[i] - (np.sqrt(spread + squared) - np.sqrt(spread)) / STEP * weights
+            n[features] = spread + squared
             bias_z += error - (np.sqrt(bias_n + error**2) - np.sqrt(bias_n)) / STEP * bias
             bias_n += error**2
-    return Model(leader(z, n).astype(np.float32), float(-bias_z * STEP / (RATE_FLOOR + np.sqrt(bias_n))))
+    weights, bias = leader(z, n), intercepts()
+    unseen = np.array([weights[features, part[i]].sum() * scales[i] + bias[part[i]] for i, features in enumerate(rows)])
+    slope, shift = placement(unseen, labels)
+    return Model((slope * weights[:, PARTS]).astype(np.float32), float(slope * bias[PARTS] + shift))
+
+
+def placement(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that turn margins of unseen texts into log-odds of a good one.
+
+    A logistic fit by Newton steps, to labels drawn in a little by their
+    number, so that it stays finite where the margins part the labels fully.
+    Where margins do not rise with quality, as with very few labels, they stay
+    as they are.
+    """
+    good = labels.sum()
+    aims = np.where(labels == 1, (good + 1) / (good + 2), 1 / (len(labels) - good + 2))
+    inputs = np.column_stack([margins, np.ones(len(margins))])
+
+    def loss(at):
+        return (np.logaddexp(0, inputs @ at) - aims * (inputs @ at)).sum()
+
+    found = np.array([1.0, 0.0])
+    for _ in range(100):
+        chances = 1 / (1 + np.exp(-np.clip(inputs @ found, -500, 500)))
+        bend = (inputs * (chances * (1 - chances))[:, None]).T @ inputs + 1e-9 * np.eye(2)
+        step = np.linalg.solve(bend, inputs.T @ (chances - aims))
+        while loss(found - step) > loss(found) and np.abs(step).max() > 1e-6:
+            step /= 2
+        found = found - step
+        if np.abs(step).max() <= 1e-6:
+            break
+    return (float(found[0]), float(found[1])) if found[0] > 0 else (1.0, 0.0)
 
 
 def fit(texts: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id",

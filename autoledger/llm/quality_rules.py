@@ -1,19 +1,21 @@
 """Quality rules that vote, weighed by how well they turn out to judge.
 
 No rule alone decides. Each votes that a text is good (1) or bad (-1), or
-abstains (0). Expectation-maximisation over the counts of vote patterns, with
-no labels, estimates how each rule votes on good and on bad texts, starting
-from and held near the chances in ``START``; a text is
-kept if its posterior probability of being good is at least one half. Texts
-that fail the two base limits are dropped whatever the votes, and the
-estimate leaves them out. Everything is
-built from Spark's own column functions.
+abstains (0). Several rules look at each kind of fault from different sides,
+so expectation-maximisation over the counts of vote patterns can tell, with no
+labels, how each rule votes on good and on bad texts: a rule whose bad votes
+no other rule shares comes to count for little. A text is kept if its
+posterior probability of being good is at least one half. Texts that fail the
+two base limits are dropped whatever the votes, and the estimate leaves them
+out. The rules suit scripts that part words with blanks. Everything is built
+from Spark's own column functions.
 """
 
 from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +30,17 @@ MAX_REPEAT_PERCENT = 20
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
-ROUNDS = 20
+#: Words of letters with at most one closing mark, words of up to three small letters, and words that end a sentence.
+PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}[\p{L}\p{M}\p{N}'’-]*+[.,;:?!]?+(?![^\x20\x09-\x0D])"
+SHORT_WORD = r"(?<![^\x20\x09-\x0D])\p{Ll}{1,3}+(?![^\x20\x09-\x0D])"
+SENTENCE_END = r"\p{L}[.?!](?![^\x20\x09-\x0D])"
+
 #: Share of good texts, and chances of a good, an absent and a bad vote, before any text is seen.
-#: A bad text usually fails one rule and passes the others, so good votes say little and bad ones much.
-START = {"share": 0.8, "good": (0.875, 0.12, 0.005), "bad": (0.70, 0.10, 0.20)}
-#: Weight of that start: so many times the texts themselves, and so many texts besides. With less, a fault that
-#: only one rule sees is learned as a habit of good texts.
-START_PART, START_TEXTS = 2.0, 20.0
+START = {"share": 0.8, "good": (0.80, 0.15, 0.05), "bad": (0.40, 0.20, 0.40)}
+#: The start counts as much as this many texts, however large the corpus is.
+START_TEXTS = 100.0
+#: The estimate is settled once no chance moves by more than this.
+SETTLED = 1e-4
 
 
 def words_in_repeats(words: Column) -> Column:
@@ -74,6 +80,9 @@ def measures(df: DataFrame, text: str = "text") -> DataFrame:
             "_words": counts, "_lines": line_counts,
             "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"),
             "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")).cast("long"),
+            "n_plain_words": F.regexp_count(whole, F.lit(PLAIN_WORD)).cast("long"),
+            "n_short_words": F.regexp_count(whole, F.lit(SHORT_WORD)).cast("long"),
+            "n_sentence_ends": F.regexp_count(whole, F.lit(SENTENCE_END)).cast("long"),
         })
         .withColumns({n: F.col(f"_words.{n}") for n in ("n_words", "word_chars", "n_repeat_words")}
                      | {n: F.col(f"_lines.{n}") for n in ("n_lines", "n_dup_lines")})
@@ -90,13 +99,17 @@ def votes() -> dict[str, Column]:
     words, chars = F.nullif(F.col("n_words"), F.lit(0)), F.nullif(F.col("word_chars"), F.lit(0))
     length, symbols, capitals = F.col("word_chars") / words, F.col("n_symbols") / words, F.col("n_capitals") / chars
     lines, repeats = F.col("n_dup_lines") / F.nullif(F.col("n_lines"), F.lit(0)), F.col("n_repeat_words") / words
+    plain, short, ends = F.col("n_plain_words") / words, F.col("n_short_words") / words, F.col("n_sentence_ends") / words
     return {
-        "word_count": vote(words, words >= 50, words < MIN_WORDS),
+        "word_count": vote(words, words >= 50, words < 20),
         "word_length": vote(length, length.between(3, 12), ~length.between(2, 20)),
         "symbols": vote(symbols, symbols < 0.05, symbols > 0.3),
         "capitals": vote(capitals, capitals < 0.1, capitals > 0.5),
-        "repeated_lines": vote(lines, lines < 0.05, lines > 0.5),
-        "repeated_words": vote(repeats, repeats < 0.05, repeats > 0.2),
+        "repeated_lines": vote(lines, lines < 0.05, lines > 0.3),
+        "repeated_words": vote(repeats, repeats < 0.05, repeats > 0.1),
+        "plain_words": vote(plain, plain >= 0.8, plain < 0.6),
+        "short_words": vote(short, short >= 0.1, short < 0.05),
+        "sentences": vote(ends, ends.between(0.02, 0.2), ~ends.between(0.01, 0.3)),
     }
 
 
@@ -112,9 +125,10 @@ def weigh(patterns: DataFrame, names: list[str]) -> Column:
 
     ``patterns`` holds each combination of votes with its number ``n`` of
     texts: three to the power of the rules at most, however many texts there are.
+    Every round raises the likelihood, so the chances settle.
     """
     share, good, bad = START["share"], dict.fromkeys(names, START["good"]), dict.fromkeys(names, START["bad"])
-    for _ in range(ROUNDS):
+    while True:
         chance = posterior(names, share, good, bad)
         sums = [F.sum(F.col("n") * chance).alias("good"), F.sum(F.col("n") * (1 - chance)).alias("bad")]
         for name in names:
@@ -122,15 +136,14 @@ def weigh(patterns: DataFrame, names: list[str]) -> Column:
                 here = F.when(F.col(name) == value, F.col("n")).otherwise(0)
                 sums += [F.sum(here * chance).alias(f"good_{name}_{value}"), F.sum(here * (1 - chance)).alias(f"bad_{name}_{value}")]
         seen = {k: v or 0.0 for k, v in patterns.agg(*sums).first().asDict().items()}
-        before, total = share, seen["good"] + seen["bad"]
-        held = START_PART * total + START_TEXTS
-        share = (seen["good"] + held * START["share"]) / (total + held)
+        before = [share, *chain(*good.values(), *bad.values())]
+        share = (seen["good"] + START_TEXTS * START["share"]) / (seen["good"] + seen["bad"] + START_TEXTS)
         for kind, chances in (("good", good), ("bad", bad)):
-            held = START_PART * seen[kind] + START_TEXTS
             for name in names:
-                chances[name] = tuple((seen[f"{kind}_{name}_{value}"] + held * first) / (seen[kind] + held)
+                chances[name] = tuple((seen[f"{kind}_{name}_{value}"] + START_TEXTS * first) / (seen[kind] + START_TEXTS)
                                       for value, first in zip((1, 0, -1), START[kind], strict=True))
-        if abs(share - before) < 1e-4:
+        now = [share, *chain(*good.values(), *bad.values())]
+        if max(abs(a - b) for a, b in zip(now, before, strict=True)) < SETTLED:
             break
     return posterior(names, share, good, bad)
 

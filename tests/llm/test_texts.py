@@ -113,6 +113,23 @@ def test_quality_is_learned_and_every_row_is_scored(spark, odd_texts):
     assert quality_model.fit(texts, labels.where("false")).bias == 0
 
 
+def test_rare_poor_texts_score_low_though_few_are_labelled(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, ["ka", "lo", "mi"], 40) if i % 10 else prose(rng, ["ka", "lo", "mi"], 20) + " ka## lo## mi##" * 4, None, None, None)
+            for i in range(600)]
+    texts = spark.createDataFrame(rows, DOCUMENT)
+    model = quality_model.fit(texts, spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(300)], "doc_id long, quality int"))
+    unseen = quality_model.with_score(texts.where("doc_id >= 300"), model).collect()
+    assert all((r["score"] >= 0.3) == (r["doc_id"] % 10 > 0) for r in unseen)
+
+
+def test_scores_of_unseen_texts_are_placed_by_their_labels():
+    labels = np.repeat([0.0, 1.0], [20, 180])
+    slope, shift = quality_model.placement(np.where(labels == 1, 2.0, 1.5), labels)
+    assert slope * 1.5 + shift < -2 and slope * 2.0 + shift > 2
+    assert quality_model.placement(np.where(labels == 1, 1.0, 2.0), labels) == (1.0, 0.0)
+
+
 # Quality rules
 
 def plain_measures(text):
@@ -145,6 +162,25 @@ def test_votes_keep_prose_and_drop_symbol_noise(spark):
     assert all(kept[i] == bool(i % 10) for i in kept)
 
 
+def test_a_bad_vote_counts_by_what_other_rules_say_of_such_texts(spark):
+    rng = random.Random(6)
+    words = ["ka", "lo", "mitu", "nebora", "sulinave"]
+
+    def text(i):
+        if i % 10 == 0:  # noise that several rules see
+            return prose(rng, words, 80).replace(" ", "$$ ")
+        return prose(rng, words, 15 if i % 10 == 1 else 80)  # short, but otherwise sound
+
+    rows = quality_rules.judged(spark.createDataFrame([(i, text(i)) for i in range(600)], "doc_id long, text string")).collect()
+    one_bad = [r for r in rows if sum(r[c] == -1 for c in r.asDict() if c.startswith("vote_")) == 1]
+    assert one_bad and all(r["kept"] for r in one_bad if r["doc_id"] % 10 == 1)
+    assert not any(r["kept"] for r in rows if r["doc_id"] % 10 == 0)
+
+
+def test_no_texts_give_no_verdicts(spark):
+    assert quality_rules.judged(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 # Chat
 
 def test_conversations_read_back_as_they_were(spark):
