@@ -69,29 +69,31 @@ def follow_the_leader(rows: list[np.ndarray], labels: np.ndarray) -> Model:
     ``PARTS`` leaves out one part of the texts, the last learns from all. The
     scores of the texts left out tell how to place those of the last model.
     """
-    z, n = np.zeros((1 << BITS, PARTS + 1)), np.zeros((1 << BITS, PARTS + 1))
+    z, roots = np.zeros((1 << BITS, PARTS + 1), np.float32), np.zeros((1 << BITS, PARTS + 1), np.float32)
     bias_z, bias_n = np.zeros(PARTS + 1), np.zeros(PARTS + 1)
     part = np.arange(len(rows)) % PARTS
     scales = [1 / np.sqrt(max(len(features), 1)) for features in rows]
 
-    def leader(z, n):
-        return np.where(np.abs(z) <= L1, 0.0, (np.sign(z) * L1 - z) / ((RATE_FLOOR + np.sqrt(n)) / STEP + L2))
+    def leader(z, roots):
+        """Weights by the sums of gradients and the roots of the sums of their squares."""
+        return (np.clip(z, -L1, L1) - z) / (roots / STEP + (RATE_FLOOR / STEP + L2))
 
     def intercepts():
         return -bias_z * STEP / (RATE_FLOOR + np.sqrt(bias_n))
 
     for _ in range(EPOCHS):
         for i, features in enumerate(rows):
-            seen, spread = z[features], n[features]
-            weights, bias = leader(seen, spread), intercepts()
+            seen, before = z[features], roots[features]
+            weights, bias = leader(seen, before), intercepts()
             error = 1 / (1 + np.exp(-np.clip(weights.sum(axis=0) * scales[i] + bias, -500, 500))) - labels[i]
             error[part[i]] = 0
-            squared = (error * scales[i]) ** 2
-            z[features] = seen + error * scales[i] - (np.sqrt(spread + squared) - np.sqrt(spread)) / STEP * weights
-            n[features] = spread + squared
+            gradient = (error * scales[i]).astype(np.float32)
+            after = np.sqrt(before * before + gradient * gradient)
+            z[features] = seen + gradient - (after - before) * weights / STEP
+            roots[features] = after
             bias_z += error - (np.sqrt(bias_n + error**2) - np.sqrt(bias_n)) / STEP * bias
             bias_n += error**2
-    weights, bias = leader(z, n), intercepts()
+    weights, bias = leader(z, roots), intercepts()
     unseen = np.array([weights[features, part[i]].sum() * scales[i] + bias[part[i]] for i, features in enumerate(rows)])
     slope, shift = placement(unseen, labels)
     return Model((slope * weights[:, PARTS]).astype(np.float32), float(slope * bias[PARTS] + shift))
