@@ -24,7 +24,7 @@ from autoledger.operators import audit, deletes, publish
 from autoledger.operators.components import connected_components
 from autoledger.operators.keys import dense_ids
 from autoledger.operators.staging import written
-from autoledger.plans import append, jobs, normalize, profile, repair, reports
+from autoledger.plans import append, histories, jobs, normalize, profile, repair, reports
 from autoledger.schema import Warehouse
 from autoledger.session import shared_dir
 from autoledger.sources import feed
@@ -297,6 +297,21 @@ def top_models_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_models_by_brand(_shop(spark, data_dir), 3)
 
 
+def brand_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.brand_price_index(_shop(spark, data_dir))
+
+
+def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.brand_switching(_shop(spark, data_dir))
+
+
+def customer_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales by customer in a new folder; every purchase in its place in its customer's history."""
+    wh = _shop(spark, data_dir)
+    stored = histories.store_by_customer(spark, wh.sales, _run_folder(spark, "sales_by_customer"))
+    return histories.purchase_history(stored, wh.customers)
+
+
 def approx_price_median_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_price_median_by_brand(_shop(spark, data_dir))
 

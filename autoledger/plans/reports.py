@@ -430,3 +430,32 @@ def all_reports(wh: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, [
         df.select(F.lit(report).alias("report"), *[(F.col(columns[c]) if c in columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
         for report, (df, columns) in parts.items()])
+
+
+def brand_price_index(wh: Warehouse) -> DataFrame:
+    """Price change per brand and year over the models sold in that year and the one before; 100 is no change.
+
+    The sales of the year before are valued at this year's mean price of their
+    model, so a changed mix of models does not move the index.
+    """
+    sold = wh.sales.where(F.col("order_date").isNotNull() & (F.col("final_price") > 0))
+    per_car = sold.groupBy("car_id", F.year("order_date").alias("year")).agg(
+        F.sum("final_price").alias("total"), F.count(F.lit(1)).alias("n")
+    )
+    cars = wh.cars.select(F.col("id").alias("car_id"), "model_id")
+    per_model = per_car.join(cars, "car_id").groupBy("model_id", "year").agg(
+        F.sum("total").cast("double").alias("total"), F.sum("n").alias("n")
+    )
+    before = per_model.select("model_id", (F.col("year") + 1).alias("year"), F.col("total").alias("total_before"), F.col("n").alias("n_before"))
+    models = wh.models.select(F.col("id").alias("model_id"), "brand_id")
+    brands = wh.brands.select(F.col("id").alias("brand_id"), F.col("name").alias("brand_name"))
+    return (
+        per_model.join(before, ["model_id", "year"])
+        .join(models, "model_id")
+        .join(brands, "brand_id")
+        .groupBy("brand_name", "year")
+        .agg(
+            F.count(F.lit(1)).alias("models"),
+            (100 * F.sum(F.col("total") / F.col("n") * F.col("n_before")) / F.sum("total_before")).alias("price_index"),
+        )
+    )
