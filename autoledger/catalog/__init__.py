@@ -312,6 +312,12 @@ def customer_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.purchase_history(stored, wh.customers)
 
 
+def customer_spend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sales and customers in buckets of the customer; purchases and total paid per customer and year."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return histories.spend_by_year(_shop(spark, data_dir), _run_folder(spark, "customer_buckets"), buckets)
+
+
 def approx_price_median_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_price_median_by_brand(_shop(spark, data_dir))
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from autoledger.functions import percentage
+from autoledger.functions import exact_sum, percentage
 from autoledger.operators import publish
+from autoledger.operators.buckets import store_bucketed, write_buckets
 from autoledger.operators.staging import written
 from autoledger.plans.reports import car_brands
 from autoledger.schema import TOTAL, Warehouse
@@ -119,3 +120,23 @@ def brand_switching(wh: Warehouse) -> DataFrame:
     counted = pairs.groupBy("brand_name", "next_brand_name").agg(F.count(F.lit(1)).alias("purchases"))
     of_brand = F.sum("purchases").over(Window.partitionBy("brand_name"))
     return counted.withColumn("share_pct", percentage(F.col("purchases"), of_brand))
+
+
+def spend_by_year(wh: Warehouse, folder: str, buckets: int) -> DataFrame:
+    """Purchases and total paid of every known customer and year of sale; sales without a date have a NULL year.
+
+    Sales and customers are stored in buckets of the customer below ``folder``,
+    so totals and join take place bucket by bucket. Customers with more sales
+    than a bucket should hold are added up over all tasks instead.
+    """
+
+    def totals(sales: DataFrame) -> DataFrame:
+        return sales.groupBy("customer_id", F.year("order_date").alias("order_year")).agg(
+            F.count(F.lit(1)).alias("purchases"), exact_sum("final_price").alias("total_spend"))
+
+    sales = store_bucketed(wh.sales.select("customer_id", "order_date", "final_price"), "customer_id", f"{folder}/sales", buckets)
+    names = wh.customers.select(F.col("id").alias("customer_id"), "full_name")
+    customers = write_buckets(names, "customer_id", f"{folder}/customers", buckets)
+    frequent = customers.join(F.broadcast(sales.frequent), "customer_id", "left_semi")
+    found = totals(sales.rows).join(customers, "customer_id").unionByName(totals(sales.apart).join(F.broadcast(frequent), "customer_id"))
+    return found.select("customer_id", "full_name", "order_year", "purchases", "total_spend")

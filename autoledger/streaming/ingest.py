@@ -4,10 +4,9 @@ The stream's rows are deliveries (the files table as it grows), read with a
 bound on files per micro-batch. Each micro-batch is decided and written in
 ``foreachBatch``, touching only its own deliveries:
 
-1. the batch's file ids (one row per delivery, bounded by the trigger) become
-   an ``IN`` filter on the lines table, which reaches the Parquet scan, so
-   the batch counts and types only its own files' lines instead of joining
-   the whole lines table on every trigger;
+1. the range of the batch's file ids becomes a filter on the lines table,
+   which reaches the Parquet scan, and a semi join picks the batch's own lines.
+   No list of ids passes through the driver, so a batch may be of any size;
 2. each delivery is judged on its own (empty, rejected, count mismatch), and
    re-sends are decided against the statuses of earlier micro-batches (a
    table with one folder per batch, read only for batches before this one
@@ -60,18 +59,21 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of some files. The scan skips row groups outside the range of their ids."""
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+    return lines.where(F.col("file_id").between(first, last)).join(files.select("file_id"), "file_id", "left_semi")
+
+
 def decide_batch(deliveries: DataFrame, lines: DataFrame, earlier: DataFrame) -> DataFrame:
     """Statuses of one micro-batch of deliveries: ``file_id, file_name, status``.
 
-    ``earlier`` holds the statuses of earlier micro-batches (``file_name``,
-    ``status``); ``deliveries`` must be small enough to list its ids, which
-    the trigger's file limit ensures.
+    ``earlier`` holds the statuses of earlier micro-batches (``file_name``, ``status``).
     """
-    ids = [r["file_id"] for r in deliveries.select("file_id").collect()]
-    names = [r["file_name"] for r in deliveries.select("file_name").distinct().collect()]
-    counts = line_counts(lines.where(F.col("file_id").isin(ids)))
+    counts = line_counts(lines_of(lines, deliveries))
     loaded_before = (
-        earlier.where((F.col("status") == "loaded") & F.col("file_name").isin(names))
+        earlier.where(F.col("status") == "loaded")
+        .join(deliveries.select("file_name"), "file_name", "left_semi")
         .select("file_name", F.lit(True).alias("loaded_before"))
         .distinct()
     )
@@ -108,20 +110,11 @@ def write_batch(deliveries: DataFrame, batch_id: int, lines: DataFrame, root: st
         written = spark.read.schema(STATUS_SCHEMA).parquet(
             _batch_folder(f"{root}/statuses", batch_id)
         )
-        by_status: dict[str, list[int]] = {"loaded": [], "rejected": []}
-        for r in written.where(F.col("status").isin(*by_status)).collect():
-            by_status[r["status"]].append(r["file_id"])
-        for ids, name, make in (
-            (by_status["loaded"], "rows", typed_rows),
-            (by_status["rejected"], "quarantine", line_quarantine),
-        ):
-            if ids:
-                own = lines.where(F.col("file_id").isin(ids))
-                make(own).write.mode("overwrite").parquet(_batch_folder(f"{root}/{name}", batch_id))
-        if by_status["loaded"]:
-            rows = spark.read.schema(ROWS_SCHEMA).parquet(_batch_folder(f"{root}/rows", batch_id))
-            totals = monthly_totals(rows)
-            totals.write.mode("overwrite").parquet(_batch_folder(f"{root}/monthly_totals", batch_id))
+        for status, name, make in (("loaded", "rows", typed_rows), ("rejected", "quarantine", line_quarantine)):
+            own = lines_of(lines, written.where(F.col("status") == status))
+            make(own).write.mode("overwrite").parquet(_batch_folder(f"{root}/{name}", batch_id))
+        rows = spark.read.schema(ROWS_SCHEMA).parquet(_batch_folder(f"{root}/rows", batch_id))
+        monthly_totals(rows).write.mode("overwrite").parquet(_batch_folder(f"{root}/monthly_totals", batch_id))
     finally:
         deliveries.unpersist()
 
