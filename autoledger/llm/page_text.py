@@ -6,7 +6,9 @@ page of a site share an occurrence vector and form a class. The class of
 tokens found exactly once on each page is the site's template; elements of
 other classes nest inside it. What varies between template elements are the
 slots. The slot that holds all of the site's main text is extracted, without the
-parts that are named as menus, adverts, comments and the like.
+text that belongs to the template itself. Names are needed only for parts that
+differ from page to page like the main text does: lists of related pages,
+adverts, comments and the like.
 
 Vectors are compared by sums of page hashes, so no task gathers a site's pages.
 """
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -56,21 +58,25 @@ OTHER_ARTICLES = re.compile(r"(?<![\w-])(?:comment|reply|related|promo|advert|sp
 MAIN = frozenset(["article", "main"])
 #: A site's main text is what it marks so, with the headlines, if that is at least this part of its text; otherwise it is all text.
 MARKED_FROM = 0.9
-#: Pages a site needs before text outside an article can count as template.
-LEAST_PAGES = 8
-#: Templates of up to this many sites are broadcast; more are joined by shuffling.
-BROADCAST_SITES = 10_000
+#: Templates are broadcast if they have up to this many sites and texts (some 40 bytes each); more are joined by shuffling.
+BROADCAST_TOKENS = 200_000
 
 
 class Place:
-    """An open element: its name, its chain of elements, and whether it is an aside or in an article."""
+    """An open element: its name, its token, and whether it is an aside or in an article.
 
-    __slots__ = ("aside", "chain", "main", "tag")
+    The token stands for the chain of elements down to this one, at the same length for any depth.
+    """
+
+    __slots__ = ("around", "aside", "depth", "inside", "main", "tag", "token")
 
     def __init__(self, tag: str, attributes: str, around: Place | None):
         names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower() if attributes else ""
         self.tag = tag
-        self.chain = f"{around.chain if around else ''}/{tag}" + (f"[{re.sub(r'[0-9]+', '#', names)}]" if names else "")
+        self.around = around
+        self.depth = around.depth + 1 if around else 1
+        self.token = xxhash.xxh3_128_hexdigest(f"{around.token if around else ''}/{tag} {re.sub(r'[0-9]+', '#', names)}")
+        self.inside = False
         self.main = tag in MAIN or bool(around and around.main)
         named = tag not in ("html", "body") and bool((OTHER_ARTICLES if tag in MAIN else ASIDE_NAMES).search(BESIDE.sub("", names)))
         self.aside = bool(around and around.aside) or tag in ASIDE or named or tag == "header" and not self.main
@@ -83,6 +89,7 @@ def walk(page: str) -> Iterator[tuple[Place | None, str | None]]:
     everything opened since its start, and a paragraph ends where a block starts.
     """
     stack: list[Place] = []
+    opened: Counter[str] = Counter()
     text: list[str] = []
     at, size = 0, len(page)
 
@@ -91,6 +98,10 @@ def walk(page: str) -> Iterator[tuple[Place | None, str | None]]:
         text.clear()
         return whole
 
+    def close(start: int) -> None:
+        opened.subtract(place.tag for place in stack[start:])
+        del stack[start:]
+
     while at < size:
         tag = TAG.search(page, at)
         text.append(page[at : tag.start() if tag else size])
@@ -112,21 +123,21 @@ def walk(page: str) -> Iterator[tuple[Place | None, str | None]]:
         if whole := block():
             yield (stack[-1] if stack else None), whole
         if tag[1]:
-            opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == name), None)
-            if opened is not None:
-                del stack[opened:]
+            if opened[name]:
+                close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == name))
         elif name not in VOID:
             if stack and stack[-1].tag == "p":
-                stack.pop()
+                close(len(stack) - 1)
             ended, around = ENDS.get(name, ((), ()))
-            if ended:
+            if any(opened[tag] for tag in ended):
                 for i in range(len(stack) - 1, -1, -1):
                     if stack[i].tag in around:
                         break
                     if stack[i].tag in ended:
-                        del stack[i:]
+                        close(i)
                         break
             stack.append(Place(name, tag[3], stack[-1] if stack else None))
+            opened[name] += 1
             yield stack[-1], None
     if whole := block():
         yield (stack[-1] if stack else None), whole
@@ -140,12 +151,15 @@ def main_text(page: str | None, slot: str | None, template: set[str]) -> str:
     """Blocks inside the slot, joined by line ends; all of the page if it lacks the slot."""
     blocks, inside = [], []
     for place, text in walk(page or ""):
-        if text is None or place and place.aside:
+        if text is None:
+            place.inside = place.token == slot or bool(place.around and place.around.inside)
+            continue
+        if place and place.aside:
             continue
         if template and not (place and place.main) and text_token(text) in template:
             continue
         blocks.append(text)
-        if slot and place and (place.chain == slot or place.chain.startswith(slot + "/")):
+        if place and place.inside:
             inside.append(text)
     return "\n".join(inside or blocks)
 
@@ -163,36 +177,40 @@ def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Of the characters, those in articles and those in headlines outside them are counted apart too.
     """
     for batch in batches:
-        totals: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0] * 7)
+        totals: dict[tuple[str, str, int], list[int]] = defaultdict(lambda: [0] * len(COUNTS))
         for host, page_hash, page in zip(*(batch[c].to_pylist() for c in ("site", "page", "html")), strict=True):
-            seen: dict[str, list[int]] = defaultdict(lambda: [0] * 4)
-            seen[""][0] = 1
+            # Occurrences, then characters: all, in articles, in headlines outside them.
+            seen: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0] * 4)
+            seen["", 0][0] = 1
+            around: dict[tuple[str, int], tuple[str, int]] = {}
             for place, text in walk(page or ""):
                 if place and place.aside:
                     continue
+                element = (place.token, place.depth) if place else ("", 0)
                 if text is None:
-                    seen[place.chain][0] += 1
+                    seen[element][0] += 1
+                    around[element] = (place.around.token, place.around.depth) if place.around else ("", 0)
                     continue
-                if not (place and place.main):
-                    seen[text_token(text)][0] += 1
                 marked = bool(place and place.main)
-                headline = bool(place and place.tag == "h1" and not marked)
-                chain = place.chain if place else ""
-                while True:
-                    inside = seen[chain]
-                    inside[1] += len(text)
-                    inside[2] += len(text) * marked
-                    inside[3] += len(text) * headline
-                    if not chain:
-                        break
-                    chain = chain.rpartition("/")[0]
-            for token, (times, *characters) in seen.items():
-                total = totals[host, token]
+                inside = seen[element]
+                inside[1] += len(text)
+                inside[2] += len(text) * marked
+                inside[3] += len(text) * bool(place and place.tag == "h1" and not marked)
+                if not marked:
+                    same = seen[text_token(text), 0]
+                    same[0] += 1
+                    same[1] += len(text)
+            # Elements come after those around them, so each is complete before it is added.
+            for element, outer in reversed(around.items()):
+                for i in (1, 2, 3):
+                    seen[outer][i] += seen[element][i]
+            for (token, depth), (times, *characters) in seen.items():
+                total = totals[host, token, depth]
                 for i, value in enumerate((1, times, times * (page_hash & 0x7FFFFFFF), times * (page_hash >> 32 & 0x7FFFFFFF), *characters)):
                     total[i] += value
         yield pa.RecordBatch.from_pydict(
-            {"site": [k[0] for k in totals], "token": [k[1] for k in totals]}
-            | {name: [v[i] for v in totals.values()] for i, name in enumerate(COUNTS)})
+            {name: pa.array([k[i] for k in totals], kind) for i, (name, kind) in enumerate((("site", pa.string()), ("token", pa.string()), ("depth", pa.int64())))}
+            | {name: pa.array([v[i] for v in totals.values()], pa.int64()) for i, name in enumerate(COUNTS)})
 
 
 def templates(pages: DataFrame) -> DataFrame:
@@ -200,10 +218,12 @@ def templates(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``site``, ``page`` (a hash) and ``html``. The slot is the
     innermost template element with all of the site's main text; a site without
-    such an element has none.
+    such an element has none. Pages that agree in nearly everything may be copies
+    rather than share a frame. So equal text counts as template only if it is
+    shorter than what differs, times the number of further pages that agree.
     """
-    counted = pages.mapInArrow(count_tokens, "site string, token string, " + ", ".join(f"{c} long" for c in COUNTS))
-    tokens = counted.groupBy("site", "token").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    counted = pages.mapInArrow(count_tokens, "site string, token string, depth long, " + ", ".join(f"{c} long" for c in COUNTS))
+    tokens = counted.groupBy("site", "token", "depth").agg(*[F.sum(c).alias(c) for c in COUNTS])
     tokens = tokens.where((F.col("pages") > 1) | ~F.col("token").startswith("=")).checkpoint()
     # The token '' occurs once on every page: its vector is that of the template.
     whole = tokens.where("token = ''").select("site", *[F.col(c).alias(f"_{c}") for c in COUNTS])
@@ -212,9 +232,10 @@ def templates(pages: DataFrame) -> DataFrame:
     holds_all = F.when(F.col("_marked") >= MARKED_FROM * F.col("_characters"), F.expr("marked + headlines = _marked + _headlines")).otherwise(
         F.expr("characters = _characters"))
     slots = (constant.where(~is_text & holds_all)
-             .groupBy("site").agg(F.max_by("token", F.struct(F.length("token"), F.col("token"))).alias("slot")))
-    fixed = (constant.where(is_text & (F.col("_pages") >= LEAST_PAGES))
-             .groupBy("site").agg(F.collect_list("token").alias("fixed")))
+             .groupBy("site").agg(F.max_by("token", F.struct("depth", "token")).alias("slot")))
+    fixed = (constant.where(is_text)
+             .groupBy("site", "_characters", "_pages").agg(F.collect_list("token").alias("fixed"), F.sum("characters").alias("equal"))
+             .where("equal < (_characters - equal) * (_pages - 1)").select("site", "fixed"))
     return slots.join(fixed, "site", "full")
 
 
@@ -228,16 +249,21 @@ def with_main_text(pages: DataFrame, url: str = "url", page: str = "html", into:
     """
     shared_dir(pages.sparkSession)
     found = templates(pages.select(site(F.col(url)).alias("site"), F.xxhash64(url, page).alias("page"), F.col(page).alias("html"))).checkpoint()
-    found = found.withColumnsRenamed({"site": "_site", "slot": "_slot", "fixed": "_fixed"})
-    if found.count() <= BROADCAST_SITES:
+    sites, texts = found.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size(F.coalesce("fixed", F.array()))), F.lit(0))).first()
+    found = found.select(F.col("site").alias("_site"), F.struct("slot", "fixed").alias("_template"))
+    if sites + texts <= BROADCAST_TOKENS:
         found = F.broadcast(found)
 
     @F.arrow_udf("string")
     def extracted(page: pa.Array, slot: pa.Array, fixed: pa.Array) -> pa.Array:
         return pa.array([main_text(p.as_py(), s.as_py(), set(f.as_py() or ())) for p, s, f in zip(page, slot, fixed, strict=True)], pa.string())
 
-    joined = pages.withColumn("_site", site(F.col(url))).join(found, "_site", "left")
-    return joined.withColumn(into, extracted(F.col(page), F.col("_slot"), F.col("_fixed"))).drop("_site", "_slot", "_fixed")
+    # Rows travel as one struct, so their own columns may have any names.
+    rows = pages.select(F.struct(*[pages[f"`{c}`"] for c in pages.columns]).alias("_row"), site(F.col(url)).alias("_site"))
+    joined = rows.join(found, "_site", "left")
+    text = extracted(F.col("_row")[page], F.col("_template.slot"), F.col("_template.fixed"))
+    return joined.select("_row", text.alias("_text")).select(
+        *[F.col("_row")[c].alias(c) for c in pages.columns if c != into], F.col("_text").alias(into))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -220,6 +220,32 @@ def test_broken_pages_take_no_longer_and_lose_no_items():
     assert time.monotonic() - started < 4
 
 
+def test_deeply_nested_pages_take_linear_time():
+    page = "<div>x" * 30_000 + "</b></p></i>" * 30_000
+    started = time.monotonic()
+    assert page_text.main_text(page, None, set()) == "\n".join("x" * 30_000)
+    assert time.monotonic() - started < 3
+
+
+@pytest.mark.parametrize("count", [3, 12])
+def test_templates_alone_tell_the_frame_where_no_name_does(spark, count):
+    page = "<body><div>Home</div><div>Offers</div><div><div>Title {0}</div><div>{1}</div></div><div>All rights reserved</div></body>"
+    texts = [" ".join(f"word{i}x{k}" for k in range(40)) for i in range(count)]
+    rows = [(i, "http://plain.example/", page.format(i, text)) for i, text in enumerate(texts)]
+    found = page_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Title {i}\n{text}" for i, text in enumerate(texts)}
+    assert page_text.main_text(rows[0][2], None, set()).startswith("Home\nOffers\nTitle 0")
+
+
+def test_copies_of_a_page_are_no_template_and_other_columns_stay(spark):
+    page = "<p>One story</p><p>told in full</p>"
+    rows = [(i, "http://copies.example/", page, "a", "b") for i in range(9)]
+    found = page_text.with_main_text(spark.createDataFrame(rows, "`page.id` long, url string, html string, _site string, _template string"))
+    assert found.columns == ["page.id", "url", "html", "_site", "_template", "text"]
+    assert {tuple(r)[3:] for r in found.collect()} == {("a", "b", "One story\ntold in full")}
+    assert page_text.with_main_text(found.limit(0)).count() == 0
+
+
 def test_main_text_keeps_what_stands_beside_a_long_element(spark):
     body = "word " * 200 + "%d"
     layouts = {"div": "<body><h1>Title %d</h1><div><p>" + body + "</p></div><p>Footnote %d</p></body>",
