@@ -328,6 +328,28 @@ def test_raking_meets_all_targets(spark):
         assert all(abs(sums[r[0]] - r["target"]) < 0.01 for r in target.collect())
 
 
+def test_raking_goes_on_until_settled_and_refuses_what_no_mix_can_meet(spark):
+    def shares(name, **values):
+        return spark.createDataFrame(list(values.items()), f"{name} string, target double")
+
+    # Cells made up so that sources and topics nearly coincide, which takes many sweeps.
+    cells = spark.createDataFrame([("a", "x", 100.0), ("a", "y", 2.0), ("b", "x", 2.0), ("b", "y", 100.0)], "source string, topic string, tokens double")
+    raked = mixing.rake(cells, {"source": shares("source", a=0.9, b=0.1), "topic": shares("topic", x=0.2, y=0.8)})
+    assert abs(raked.where("source = 'a'").agg(F.sum("weight")).first()[0] - 0.9) < 0.01
+    apart = cells.where("tokens > 2")
+    targets = {"source": shares("source", a=0.9, b=0.1), "topic": shares("topic", x=0.2, y=0.8)}
+    with pytest.raises(ValueError, match="no mix meets all targets"):
+        mixing.rake(apart, targets)
+    with pytest.warns(UserWarning, match="no mix meets all targets"):
+        assert mixing.rake(apart, targets, strict=False).count() == 2
+
+
+def test_the_sample_keeps_columns_named_like_its_own(spark):
+    rows = [(i, "one two", "xx", "web", "own", 5) for i in range(50)]
+    found = mixing.sample(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, rate string, copies int"))
+    assert {tuple(r)[4:] for r in found.collect()} == {("own", 5)}
+
+
 def test_the_sample_has_the_target_shares_of_rare_groups_too(spark):
     rows = [(i, "one two three four", "xx", "rare" if i % 50 == 0 else "common", None) for i in range(10_000)]
     sample = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCUMENT), "")
