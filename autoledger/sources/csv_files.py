@@ -18,9 +18,12 @@ The windows hold one split, so no task ever needs a whole file.
 
 from __future__ import annotations
 
+import os
 import re
+import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from autoledger.functions.csv import quote_left_open
@@ -96,20 +99,49 @@ def records(lines: DataFrame) -> DataFrame:
     return found.select("file_id", "line_no", F.regexp_replace("value", r"\r\z", "").alias("line"))
 
 
+def _write_files(texts: DataFrame, folder: str) -> None:
+    """Write ``file_id, value`` as one text file per row, with ``file_id=<id>`` in its address below ``folder``.
+
+    On a local or mounted disk Hadoop starts a process for every file and
+    folder it makes, to set its mode, which takes far longer than writing a
+    delivery. There the tasks write the files themselves; a file gets its name
+    once it is complete, so one that a failed attempt began is never read.
+    """
+    spark = texts.sparkSession
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if file_system.getUri().getScheme() != "file":
+        texts.write.partitionBy("file_id").text(folder)
+        return
+    if file_system.exists(place):
+        raise FileExistsError(folder)
+    directory = file_system.makeQualified(place).toUri().getPath()
+
+    def write(rows: Iterable[Row]) -> None:
+        os.makedirs(directory, exist_ok=True)
+        begun = f"{directory}/_{uuid.uuid4().hex}"  # readers skip names that begin so
+        for row in rows:
+            with open(begun, "wb") as file:
+                file.write(row["value"] + b"\n")
+            os.replace(begun, f"{directory}/file_id={row['file_id']}.csv")
+
+    texts.select("file_id", F.col("value").cast("binary")).foreachPartition(write)
+
+
 def unpack(archive: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write files that a table holds whole to ``folder``, and read them back as (files, records).
 
     ``archive`` has one row per file: ``file_id, path, received_at, content``.
-    Each file gets a folder of its own, named by its id, as paths repeat.
+    Each file is named by its id, as paths repeat.
     A missing last line end is added; a file without any text is not written,
     but stays in the list of files.
     """
     text = F.when(F.endswith("content", F.lit("\n")), F.expr("left(content, length(content) - 1)")).otherwise(F.col("content"))
-    archive.where("content <> ''").select("file_id", text.alias("value")).write.partitionBy("file_id").text(folder)
     files = archive.select("file_id", F.col("path").alias("file_name"), "received_at")
     if archive.where("content <> ''").isEmpty():
         return files, archive.sparkSession.createDataFrame([], "file_id long, line_no int, line string")
-    lines = _lines(archive.sparkSession, folder).withColumn("file_id", F.col("file_id").cast("long"))
+    _write_files(archive.where("content <> ''").select("file_id", text.alias("value")), folder)
+    lines = _lines(archive.sparkSession, folder).withColumn("file_id", F.regexp_extract("file_path", ".*file_id=(-?[0-9]+)", 1).cast("long"))
     return files, records(lines)
 
 

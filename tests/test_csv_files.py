@@ -108,6 +108,21 @@ def test_records_span_lines_and_splits(spark, tmp_path):
     assert {no: line for (i, no), line in got.items() if i == 2} == dict(closed) | {no: text.split("\n")[0]}
 
 
+def test_every_delivery_becomes_one_file_without_a_folder_of_its_own(spark, tmp_path):
+    # Made-up deliveries, one with a negative id, one with a line end of its own, one without text.
+    texts = {-5: f"{HEADER}\n{_row(1, 'Zoë')}", 7: f"{HEADER}\r\n{_row(2, 'Bo')}\r\n", 8: ""}
+    archive = _archive(spark, [(i, "a.csv", 0, text) for i, text in texts.items()])
+    folder = tmp_path / "file_id=3" / "in"
+    records = {(r["file_id"], r["line_no"], r["line"]) for r in unpack(archive, str(folder))[1].collect()}
+    assert records == {(i, no, line) for i, text in texts.items() if text for no, line in feed_model.records(text)}
+    assert {f.name: f.read_bytes().decode() for f in folder.iterdir()} == {"file_id=-5.csv": texts[-5] + "\n", "file_id=7.csv": texts[7]}
+    with pytest.raises(FileExistsError):
+        unpack(archive, str(folder))
+    # A store that only Spark reaches holds the same records.
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./in", f"file://{tmp_path}")
+    assert {tuple(r) for r in unpack(archive, "viewfs://far/in/far")[1].collect()} == records
+
+
 def test_delivered_files_load_as_the_plain_rules_say(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         files = [r.asDict() for r in spark.read.parquet(f"{folder}/csv_files.parquet").collect()]
