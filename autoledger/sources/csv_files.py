@@ -68,7 +68,7 @@ def records(lines: DataFrame) -> DataFrame:
     place = Window.partitionBy(*split).orderBy("pos")
     earlier = place.rowsBetween(Window.unboundedPreceding, -1)
     flips = quote_left_open(F.col("value")).cast("int")
-    numbered = (
+    numbered = written(  # read twice below, where opening many small files again would cost most
         lines.select(*split, "pos", "value", flips.alias("flips"))
         .withColumn("n", F.row_number().over(place))
         .withColumn("inside", F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2)

@@ -11,7 +11,7 @@ from autoledger import catalog
 from autoledger.operators import publish
 from autoledger.plans import jobs, reports
 from autoledger.sources import feed
-from autoledger.sources.csv_files import feed_tables, unpack
+from autoledger.sources.csv_files import feed_tables, records, unpack
 from compare import compare_rows
 
 HEADER = "id,auto,gasoline_consumption,price,date,person_name,phone,discount,brand_origin"
@@ -113,14 +113,24 @@ def test_every_delivery_becomes_one_file_without_a_folder_of_its_own(spark, tmp_
     texts = {-5: f"{HEADER}\n{_row(1, 'Zoë')}", 7: f"{HEADER}\r\n{_row(2, 'Bo')}\r\n", 8: ""}
     archive = _archive(spark, [(i, "a.csv", 0, text) for i, text in texts.items()])
     folder = tmp_path / "file_id=3" / "in"
-    records = {(r["file_id"], r["line_no"], r["line"]) for r in unpack(archive, str(folder))[1].collect()}
-    assert records == {(i, no, line) for i, text in texts.items() if text for no, line in feed_model.records(text)}
+    expected = {(r["file_id"], r["line_no"], r["line"]) for r in unpack(archive, str(folder))[1].collect()}
+    assert expected == {(i, no, line) for i, text in texts.items() if text for no, line in feed_model.records(text)}
     assert {f.name: f.read_bytes().decode() for f in folder.iterdir()} == {"file_id=-5.csv": texts[-5] + "\n", "file_id=7.csv": texts[7]}
     with pytest.raises(FileExistsError):
         unpack(archive, str(folder))
     # A store that only Spark reaches holds the same records.
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./in", f"file://{tmp_path}")
-    assert {tuple(r) for r in unpack(archive, "viewfs://far/in/far")[1].collect()} == records
+    assert {tuple(r) for r in unpack(archive, "viewfs://far/in/far")[1].collect()} == expected
+
+
+def test_lines_are_read_from_their_files_once(spark):
+    # Made-up lines of one file in two splits, with a quoted field that spans both.
+    read = spark.sparkContext.accumulator(0)
+    rows = [(1, 0, 0, "a,b"), (1, 0, 1, '1,"x'), (1, 9, 2, 'y",2'), (1, 9, 3, "3,4")]
+    lines = spark.sparkContext.parallelize(rows, 2).map(lambda row: read.add(1) or row)
+    found = records(spark.createDataFrame(lines, "file_id long, block long, pos long, value string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, "a,b"), (1, 2, '1,"x\ny",2'), (1, 4, "3,4")]
+    assert read.value == len(rows)
 
 
 def test_delivered_files_load_as_the_plain_rules_say(spark, small_dir, odd_dir):
