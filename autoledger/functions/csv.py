@@ -19,7 +19,7 @@ from autoledger.schema import CONSUMPTION, CSV_COLUMNS, MONEY, PERCENT
 # One field after its leading comma: unquoted characters and quoted segments
 # (a doubled quote is two adjacent segments), which may hold line breaks.
 # Possessive quantifiers keep the match linear.
-_FIELD = ',((?:[^,"]|"[^"]*+")*+)'
+_FIELD = ',((?:[^,"]++|"[^"]*+")*+)'
 _INT = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -60,15 +60,13 @@ def quote_left_open(text: Column) -> Column:
 def field_value(raw: Column) -> Column:
     """A raw field's value: quotes removed and doubled quotes made single; unquoted NULL is null."""
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
+    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).when(raw == "NULL", F.lit(None)).otherwise(raw)
 
 
-def _typed(value: Column, dtype, pattern: str) -> tuple[Column, Column]:
-    """(typed value, ok flag) of one field value; NULL passes."""
-    typed = F.when(value.rlike(pattern), value.try_cast(dtype))
-    ok = value.isNull() | typed.isNotNull()
-    return typed, ok
+def _typed(value: Column, dtype, pattern: str) -> Column:
+    """A field value as its type; NULL if it cannot be typed."""
+    return F.when(value.rlike(pattern), value.try_cast(dtype))
 
 
 def parse_records(df: DataFrame, line_col: str = "line", out_col: str = "rec") -> DataFrame:
@@ -76,9 +74,10 @@ def parse_records(df: DataFrame, line_col: str = "line", out_col: str = "rec") -
 
     ``reason`` in the struct is NULL when the record can be typed. An unclosed
     quote leaves the number of fields open, so it counts as a wrong one. The work
-    is three projections (split, unquote, type): each field is split once
-    and unquoted once per line, since Catalyst does not merge a projection
-    whose costly outputs the next one reads several times.
+    is four projections (split, unquote, type, judge): each field is split,
+    unquoted and typed once per line, since Catalyst does not merge a projection
+    whose costly outputs the next one reads several times. Each is kept short
+    too, as Java never compiles a long method and then runs it many times slower.
     """
     keep = [F.col(c) for c in df.columns]
     split = df.select(*keep, split_record(F.col(line_col)).alias("_fields"))
@@ -88,25 +87,25 @@ def parse_records(df: DataFrame, line_col: str = "line", out_col: str = "rec") -
         *[field_value(F.get(F.col("_fields"), F.lit(i))).alias(f"_v_{name}")
           for i, name in enumerate(CSV_COLUMNS)],
     )
-    v = {name: F.col(f"_v_{name}") for name in CSV_COLUMNS}
-    count = F.col("_count")
-    reason = F.when(count != len(CSV_COLUMNS), F.lit("field_count"))
-    typed = {}
-    for csv_name, col_name, dtype, pattern, why in TYPED_FIELDS:
-        value, ok = _typed(v[csv_name], dtype, pattern)
-        typed[col_name] = value
-        reason = reason.when(~ok, F.lit(why))
+    typed = values.select(
+        *keep, "_count", *[f"_v_{name}" for name in CSV_COLUMNS],
+        *[_typed(F.col(f"_v_{name}"), dtype, pattern).alias(f"_t_{name}")
+          for name, _, dtype, pattern, _ in TYPED_FIELDS],
+    )
+    reason = F.when(F.col("_count") != len(CSV_COLUMNS), F.lit("field_count"))
+    for name, _, _, _, why in TYPED_FIELDS:
+        reason = reason.when(F.col(f"_v_{name}").isNotNull() & F.col(f"_t_{name}").isNull(), F.lit(why))
     rec = F.struct(
-        count.alias("fields"),
+        F.col("_count").alias("fields"),
         reason.alias("reason"),
-        typed["id"].alias("id"),
-        v["auto"].alias("auto"),
-        typed["gasoline_consumption"].alias("gasoline_consumption"),
-        typed["price"].alias("price"),
-        typed["order_date"].alias("order_date"),
-        v["person_name"].alias("person"),
-        v["phone"].alias("phone"),
-        typed["discount"].alias("discount"),
-        v["brand_origin"].alias("brand_origin"),
+        F.col("_t_id").alias("id"),
+        F.col("_v_auto").alias("auto"),
+        F.col("_t_gasoline_consumption").alias("gasoline_consumption"),
+        F.col("_t_price").alias("price"),
+        F.col("_t_date").alias("order_date"),
+        F.col("_v_person_name").alias("person"),
+        F.col("_v_phone").alias("phone"),
+        F.col("_t_discount").alias("discount"),
+        F.col("_v_brand_origin").alias("brand_origin"),
     )
-    return values.select(*keep, rec.alias(out_col))
+    return typed.select(*keep, rec.alias(out_col))

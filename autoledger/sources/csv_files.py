@@ -47,13 +47,19 @@ def _name_below(spark: SparkSession, path: str) -> Column:
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path``, with the split it was read in and its place there."""
+    """Every line of the text files under ``path``, with the split it was read in and its place there.
+
+    Spark gives a task only a few small files, and each task then writes a
+    block for every task of the next step, so blocks would grow with the square
+    of the deliveries. Here there are no more tasks than the next step has, or cores.
+    """
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return spark.read.option("lineSep", "\n").text(path).select(
         "*",
         F.expr(FILE_PATH).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
-    )
+    ).coalesce(tasks)
 
 
 def records(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from autoledger import catalog
 from autoledger.operators import publish
 from autoledger.plans import jobs, reports
-from autoledger.sources import feed
+from autoledger.sources import csv_files, feed
 from autoledger.sources.csv_files import feed_tables, records, unpack
 from compare import compare_rows
 
@@ -123,6 +123,24 @@ def test_every_delivery_becomes_one_file_without_a_folder_of_its_own(spark, tmp_
     assert {tuple(r) for r in unpack(archive, "viewfs://far/in/far")[1].collect()} == expected
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    # Made-up deliveries, each of which Spark would give a task of its own.
+    texts = {i: f"{HEADER}\n{_row(i, 'Ann')}\n{_row(i, 'Bo')}" for i in range(60)}
+    for i, text in texts.items():
+        _write(tmp_path, f"{i}.csv", text.split("\n"))
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        assert most < len(texts) <= spark.read.text(str(tmp_path)).rdd.getNumPartitions()
+        assert csv_files._lines(spark, str(tmp_path)).rdd.getNumPartitions() <= most
+        files, lines = feed_tables(spark, str(tmp_path))
+        names = {r["file_id"]: int(r["file_name"].removesuffix(".csv")) for r in files.collect()}
+        found = {(names[r["file_id"]], r["line_no"], r["line"]) for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == {(i, no, line) for i, text in texts.items() for no, line in feed_model.records(text)}
+
+
 def test_lines_are_read_from_their_files_once(spark):
     # Made-up lines of one file in two splits, with a quoted field that spans both.
     read = spark.sparkContext.accumulator(0)
