@@ -6,10 +6,13 @@ fingerprint of any phrase is a difference of two prefix sums. Tasks count
 fingerprints before they shuffle them, each with a pointer to one occurrence.
 A second, independent fingerprint tells phrases apart that share the first.
 
-Short phrases are counted before longer ones: a phrase can only be frequent if
-all phrases inside it are. Those are looked up in a bitmap of fixed size, which
-lets some rare phrases through but holds back no frequent one. Frequent phrases
-alone are read from their texts, and each must give its fingerprints again.
+Most pairs of words are rare, even pairs of frequent words. So pairs are first
+counted roughly, by half a fingerprint and without pointers, and only those that
+can be frequent are counted exactly. Short phrases are counted before longer
+ones: a phrase can only be frequent if all phrases inside it are. Those are
+looked up in a bitmap of fixed size, which lets some rare phrases through but
+holds back no frequent one. Frequent phrases alone are read from their texts,
+and each must give its fingerprints again.
 """
 
 from __future__ import annotations
@@ -33,8 +36,8 @@ LONGEST, OFTEN, MOST = 5, 100, 2_000
 ABSORBED_FROM = 100
 #: The bitmap of frequent phrases has two to this power bits.
 FILTER_BITS = 26
-#: Counts a task holds before it puts equal ones together.
-HELD = 1_000_000
+#: Counts a task holds before it puts equal ones together, and halves of fingerprints, which take a tenth of the memory.
+HELD, HALVES_HELD = 1_000_000, 4_000_000
 
 UNDETERMINED = "und"
 #: Inside a piece, words are separated by spaces and tabs only.
@@ -66,7 +69,7 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
 class Words:
     """The words of some texts laid end to end, ready to give the fingerprint of any phrase."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, hashes: Sequence[tuple[np.ndarray, np.uint64, np.uint64]] = HASHES):
         kind, first = KINDS[data], np.zeros(len(data), bool)
         first[offsets[:-1][offsets[:-1] < len(data)]] = True
         word = kind == WORD
@@ -80,7 +83,7 @@ class Words:
         # What stands between words counts as zero. Places repeat after 64 bytes, with another factor.
         places, blocks = (arrays.ASCII_LOWER[data[begin:]].astype(np.int64) << 6) + (place & 63), place >> 6 & 0xFFFF
         self.prefixes = []
-        for table, base, inverse in HASHES:
+        for table, base, inverse in hashes:
             values = table[places] * arrays.POWERS[blocks] if blocks.any() else table[places]
             sums = np.add.reduceat(values, self.starts - begin) if len(self.starts) else np.zeros(0, np.uint64)
             prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(arrays.mixed(sums) * powers(base, len(sums))[:-1])])
@@ -89,10 +92,19 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def phrases(self, size: int) -> np.ndarray:
+        """The first word of every phrase of ``size`` words."""
+        first = np.arange(max(0, len(self) - size + 1))
+        return first[self.piece[first] == self.piece[first + size - 1]]
+
+    def fingerprint(self, i: int, first: np.ndarray, size: int | np.ndarray, language: np.ndarray) -> np.ndarray:
+        """Fingerprint ``i`` of the phrases of ``size`` words from word ``first`` on, in a language given by a number."""
+        prefix, inverse = self.prefixes[i]
+        return arrays.mixed((prefix[first + size] - prefix[first]) * inverse[first] + language * (2 * np.uint64(i) + arrays.STEP) + np.uint64(size))
+
     def fingerprints(self, first: np.ndarray, size: int | np.ndarray, language: np.ndarray) -> list[np.ndarray]:
-        """Both fingerprints of the phrases of ``size`` words from word ``first`` on, in a language given by a number."""
-        one, two = (arrays.mixed((prefix[first + size] - prefix[first]) * inverse[first] + language * (2 * np.uint64(i) + arrays.STEP) + np.uint64(size))
-                    for i, (prefix, inverse) in enumerate(self.prefixes))
+        """Both fingerprints; the second one ends with the number of words."""
+        one, two = (self.fingerprint(i, first, size, language) for i in range(2))
         return [one, (two.astype(np.uint32) & np.uint32(~SIZES & 0xFFFFFFFF) | np.asarray(size).astype(np.uint32)).view(np.int32)]
 
 
@@ -113,10 +125,42 @@ def summed(entries: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def phrase_counts(texts: DataFrame, sizes: Sequence[int], frequent: np.ndarray | None, known_size: int, fingerprint_bits: int) -> DataFrame:
+def rough_counts(texts: DataFrame, size: int, fingerprint_bits: int) -> DataFrame:
+    """Occurrences of the phrases of ``size`` words by the upper half of their fingerprint, the lower half being zero.
+
+    Phrases that share a half are counted together, so no phrase has more occurrences than its half.
+    """
+    mask = np.uint64((1 << fingerprint_bits) - 1 << 64 - fingerprint_bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch(held: list[np.ndarray]) -> pa.RecordBatch:
+            halves, counts = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(halves.view(np.int32)), pa.array(counts)], ["half", "count"])
+
+        held = [np.zeros(0, np.uint32)]
+        for texts in batches:
+            languages = texts["language"].to_numpy().view(np.uint64)
+            for at, data, offsets in arrays.text_chunks(texts["text"]):
+                words = Words(data, offsets, HASHES[:1])
+                first = words.phrases(size)
+                one = words.fingerprint(0, first, size, languages[at + words.owner[first]])
+                held.append(((one & mask) >> np.uint64(32)).astype(np.uint32))
+                if sum(map(len, held)) > HALVES_HELD:
+                    yield batch(held)
+                    held = [np.zeros(0, np.uint32)]
+        yield batch(held)
+
+    # Tasks have put equal halves together already; doing it again before the shuffle would take more memory than it saves rows.
+    # With their number given, partitions are not merged by their size in bytes, which is small for so many rows.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = texts.select("language", "text").mapInArrow(count, "half int, count long").repartition(partitions, "half")
+    return dealt.groupBy("half").agg(F.sum("count").alias("count")).select(F.shiftleft(F.col("half").cast("long"), 32).alias("fingerprint"), "count")
+
+
+def phrase_counts(texts: DataFrame, sizes: Sequence[int], frequent: np.ndarray, known_size: int, fingerprint_bits: int) -> DataFrame:
     """Occurrences of the phrases of these sizes; the phrase of no words occurs once per word.
 
-    With ``frequent``, only phrases are counted whose parts of ``known_size`` words are all in that bitmap.
+    Phrases of ``known_size`` words or more are only counted if all their parts of that size are in the bitmap ``frequent``.
     """
     known = texts.sparkSession.sparkContext.broadcast(frequent)
     mask = np.uint64((1 << fingerprint_bits) - 1 << 64 - fingerprint_bits)
@@ -126,18 +170,17 @@ def phrase_counts(texts: DataFrame, sizes: Sequence[int], frequent: np.ndarray |
         for at, data, offsets in arrays.text_chunks(texts["text"]):
             words = Words(data, offsets)
             language, doc, place = languages[at + words.owner], ids[at + words.owner], words.starts - offsets[words.owner]
+            parts = np.arange(max(0, len(words) - known_size + 1))
+            part = slots(words.fingerprint(0, parts, known_size, language[parts]) & mask)
+            held = (known.value[part >> 3] >> (part & 7).astype(np.uint8) & 1).astype(bool)
             for size in sizes:
                 if size == 0:
                     sums = np.bincount(words.owner, minlength=1)
                     first = np.flatnonzero(np.diff(words.owner, prepend=-1))
                     count = sums[words.owner[first]]
                 else:
-                    first = np.arange(max(0, len(words) - size + 1))
-                    first = first[words.piece[first] == words.piece[first + size - 1]]
-                    if known.value is not None and len(first):
-                        parts = np.arange(len(words) - known_size + 1)
-                        part = slots(words.fingerprints(parts, known_size, language[parts])[0] & mask)
-                        held = (known.value[part >> 3] >> (part & 7).astype(np.uint8) & 1).astype(bool)
+                    first = words.phrases(size)
+                    if size >= known_size:
                         first = first[np.logical_and.reduce([held[first + i] for i in range(size - known_size + 1)])]
                     count = np.ones(len(first), np.int64)
                 one, two = words.fingerprints(first, size, language[first])
@@ -188,11 +231,12 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, often: int =
     shared_dir(documents.sparkSession)
     language = F.coalesce(F.col(lang).cast("string"), F.lit(UNDETERMINED))
     texts = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(-1 << 63)).alias("doc"), language.alias("lang"), F.xxhash64(language).alias("language"), F.col(text).alias("text"))
-    levels = [written(phrase_counts(texts, (0, 1), None, 0, fingerprint_bits).where((F.col("count") >= often) | (F.col("size") == 0)))]
+    known = bitmap(rough_counts(texts, 2, fingerprint_bits).where(F.col("count") >= often))
+    levels = [written(phrase_counts(texts, range(min(3, longest) + 1), known, 2, fingerprint_bits).where((F.col("count") >= often) | (F.col("size") == 0)))]
     # Few long phrases have frequent parts of three words only, so they are counted in one go.
-    for sizes in [s for s in ((2,), (3,), tuple(range(4, longest + 1))) if s and s[0] <= longest]:
-        known = bitmap(levels[-1].where(F.col("size") == sizes[0] - 1))
-        levels.append(written(phrase_counts(texts, sizes, known, sizes[0] - 1, fingerprint_bits).where(F.col("count") >= often)))
+    if longest > 3:
+        known = bitmap(levels[0].where(F.col("size") == 3))
+        levels.append(written(phrase_counts(texts, range(4, longest + 1), known, 3, fingerprint_bits).where(F.col("count") >= often)))
     found = reduce(DataFrame.unionByName, levels).withColumnRenamed("doc", "in_doc")
 
     # The text from the pointer on starts with the phrase. A pointer may also meet another text with the same key.

@@ -68,5 +68,16 @@ def test_phrases_that_share_a_fingerprint_are_told_apart(spark):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_rare_pairs_of_frequent_words_are_held_back(spark):
+    rng, words = random.Random(8), [f"w{i}" for i in range(200)]
+    rows = [(i, i % 2, " ".join([*rng.choices(words, k=60), "often", "seen"])) for i in range(400)]
+    texts = spark.createDataFrame(rows, "doc long, language long, text string")
+    pairs = collections.Counter((lang, *p) for _, lang, text in rows for p in zip(text.split(), text.split()[1:]))
+    rough = collocations.rough_counts(texts, 2, 64).where("count >= 50")
+    counted = collocations.phrase_counts(texts, (0, 1, 2), collocations.bitmap(rough), 2, 64).where("size = 2")
+    assert len(pairs) > 10_000
+    assert sorted(r["count"] for r in counted.collect()) == sorted(n for n in pairs.values() if n >= 50) == [200, 200]
+
+
 def test_no_texts_give_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], TABLE)).isEmpty()
