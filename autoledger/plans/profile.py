raw_duplicate_rows: shuffle hashes first, then only rows that can repeat

Symptom: Looking for repeated rows shuffled every row of the feed with all nine columns, over three times what was read.
Evidence: For 2.8 million rows (0.06 GB) 207 MB were shuffled, though one row in a hundred repeats.
Fix: A first scan counts rows by a hash of all columns. Hashes that repeat are marked in a set of bits of fixed size, which is broadcast, and only rows with such a mark are shuffled and compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 365 -> 370 s, shuffle 2.08 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.29 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 1240 -> 1123 s, shuffle 12.51 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 7.74 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 738 -> 571 MB; with hot keys, at 1 GB of input CPU 332 -> 350 s, shuffle 2.06 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.28 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -4,12 +4,13 @@ These jobs read the flat feed as loaded and show what the warehouse build
 will make of it: how descriptors split, which origins collapse into one
 country, which rows will be dropped, repeated or break the build. Each is one
 scan of the feed followed by at most one aggregation on a small key, so the
-shuffles carry partial aggregates, not rows.
+shuffles carry partial aggregates, not rows. Only the search for repeated rows
+scans it twice, so that it shuffles hashes and few whole rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +26,9 @@ from autoledger.functions import (
 )
 from autoledger.schema import RAW_COLUMNS, UNNAMED_MODEL
 
+#: Repeated rows are marked by the bits of so many numbers at most, however large the feed is.
+MARKS = 1 << 18
+
 
 def parse_auto(raw: DataFrame) -> DataFrame:
     """Each distinct non-NULL descriptor split into brand, model and color."""
@@ -99,10 +103,30 @@ def descriptor_anomalies(raw: DataFrame) -> DataFrame:
     return totals.select(stack.alias("r")).select("r.*")
 
 
+def _marks(row_hash: Column) -> list[Column]:
+    """The number that marks a row hash, and its bit in there."""
+    return [F.pmod(row_hash, F.lit(MARKS)).alias("mark"), F.shiftrightunsigned(row_hash, 58).cast("int").alias("bit")]
+
+
+def possible_repeats(raw: DataFrame) -> DataFrame:
+    """All rows that have an equal one, and a few others that share a mark with them.
+
+    Rows are counted by a hash of all their columns, and each hash that repeats
+    sets one bit. As the number of bits is fixed, they can be broadcast at any
+    size of the feed; the more rows repeat, the more others pass too.
+    """
+    row_hash = F.xxhash64(*RAW_COLUMNS)
+    repeated = raw.groupBy(row_hash.alias("row_hash")).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    marks = repeated.select(*_marks(F.col("row_hash"))).groupBy("mark").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    marked = raw.select(*RAW_COLUMNS, *_marks(row_hash)).join(F.broadcast(marks), "mark")
+    return marked.where(F.getbit("bits", "bit") == 1).select(*RAW_COLUMNS)
+
+
 def raw_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Groups of rows equal in all nine columns (NULL equal to NULL), with their size."""
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        possible_repeats(raw)
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
