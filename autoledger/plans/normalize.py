@@ -48,18 +48,19 @@ def _fail(cond, message):
 
 
 def descriptor_rollup(raw: DataFrame) -> DataFrame:
-    """Distinct descriptor, consumption and origin, parsed, with row counts.
+    """Distinct descriptor, consumption and origin, parsed, with the rows and those that name a person.
 
     Checkpointed, as every dimension but customers reads it.
     """
     combos = raw.groupBy("auto", "gasoline_consumption", "brand_origin").agg(
-        F.count(F.lit(1)).alias("rows")
+        F.count(F.lit(1)).alias("rows"), F.count("person").alias("named_rows")
     )
     return combos.select(
         "auto",
         "gasoline_consumption",
         "brand_origin",
         "rows",
+        "named_rows",
         brand_of("auto").alias("brand"),
         model_of("auto").alias("model"),
         color_of("auto").alias("color"),
@@ -303,7 +304,7 @@ class WarehouseBuild:
 
     @cached_property
     def lookup(self) -> DataFrame:
-        return car_lookup(self.rollup, self.brands, self.models, self.colors)
+        return written(car_lookup(self.rollup, self.brands, self.models, self.colors))
 
     @cached_property
     def cars(self) -> DataFrame:

@@ -174,19 +174,22 @@ def brand_country_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
-def raw_fact_reconciliation(raw: DataFrame) -> DataFrame:
+def raw_fact_reconciliation(raw: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Every raw row accounted for: built sales, dropped for no color, dropped for no person.
 
     A row whose descriptor is NULL has no color either; the warehouse build
-    itself refuses such rows.
+    itself refuses such rows. With the descriptor rollup of ``raw`` at hand,
+    its counts are added up and the feed is not scanned again.
     """
+    if rollup is None:
+        rollup = raw.select("auto", F.lit(1).alias("rows"), F.col("person").isNotNull().cast("int").alias("named_rows"))
     color = color_of("auto")
     no_color = color.isNull() | (color == "")
-    no_person = (color != "") & F.col("person").isNull()
-    counted = raw.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(no_color).alias("dropped_no_color"),
-        F.count_if(no_person).alias("dropped_no_person"),
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
+    counted = rollup.agg(
+        total("rows").alias("raw_rows"),
+        total(F.when(no_color, F.col("rows"))).alias("dropped_no_color"),
+        total(F.when(color != "", F.col("rows") - F.col("named_rows"))).alias("dropped_no_person"),
     )
     return counted.select(
         "raw_rows",
