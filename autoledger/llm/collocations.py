@@ -151,8 +151,8 @@ def rough_counts(texts: DataFrame, size: int, fingerprint_bits: int) -> DataFram
         yield batch(held)
 
     # Tasks have put equal halves together already; doing it again before the shuffle would take more memory than it saves rows.
-    # With their number given, partitions are not merged by their size in bytes, which is small for so many rows.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # There are many rows of few bytes, so partitions are twice as many as usual, and as their number is given, they are not merged.
+    partitions = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = texts.select("language", "text").mapInArrow(count, "half int, count long").repartition(partitions, "half")
     return dealt.groupBy("half").agg(F.sum("count").alias("count")).select(F.shiftleft(F.col("half").cast("long"), 32).alias("fingerprint"), "count")
 
